@@ -37,11 +37,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class RawTables:
     """The raw tables of one data folder, each read on first use."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.paths = dict(paths or {})
 
     def read(self, name: str) -> DataFrame:
+        """Scan a table; ``paths`` maps table names to other locations (e.g. loaded tables)."""
+        if name in self.paths:
+            return self.spark.read.parquet(self.paths[name])
         return read_table(self.spark, self.root, name)
 
     @cached_property
