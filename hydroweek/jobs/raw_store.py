@@ -97,17 +97,25 @@ def replace_range(spark: SparkSession, path: str, incoming: DataFrame, start: dt
         return
     current = read_raw_precipitation(spark, path, months)
     kept = current.filter(~_in_range_and_scope(start, end, scope))
-    new_months = kept.unionByName(incoming.select(*COLUMNS)).withColumn(PARTITION_COL, month_of())
+    rewrite_months(spark, path, months, kept.unionByName(incoming.select(*COLUMNS)))
 
-    staging = new_work_dir(spark, "range-reload")
-    new_months.write.partitionBy(PARTITION_COL).parquet(staging)
+
+def rewrite_months(spark: SparkSession, path: str, months: list[str], rows: DataFrame) -> None:
+    """Make ``rows`` the whole content of the month partitions ``months`` of the table.
+
+    ``rows`` may read the table itself: it is staged first, then published with dynamic
+    partition overwrite; a listed month that ends up without rows is cleared.
+    """
+    staging = new_work_dir(spark, "month-rewrite")
+    rows.select(*COLUMNS).withColumn(PARTITION_COL, month_of()).write.partitionBy(PARTITION_COL).parquet(staging)
     staged = spark.read.schema(_STORED_SCHEMA).parquet(staging)
-    # Both lists are bounded by the number of months in the range.
+    # Both lists are bounded by the number of months rewritten.
     before = {r[0] for r in spark.read.schema(_STORED_SCHEMA).parquet(path)
               .filter(F.col(PARTITION_COL).isin(months)).select(PARTITION_COL).distinct().collect()}
     after = {r[0] for r in staged.select(PARTITION_COL).distinct().collect()}
-
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL).parquet(path)
+    if after:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COL).parquet(path))
     emptied = sorted(before - after)
     if emptied:
         _clear_partitions(spark, path, emptied)

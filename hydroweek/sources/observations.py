@@ -8,12 +8,13 @@ being dropped, because a failed response must stop a load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from hydroweek.functions.text import before_first
 from hydroweek.operators.joins import lookup_station
+from hydroweek.sources.tables import RawTables, read_table
 
 # The element holding daily rainfall sums.
 PRECIPITATION_ELEMENT = "sum(precipitation_amount P1D)"
@@ -144,3 +145,20 @@ def response_failures(responses: DataFrame) -> DataFrame:
         F.col("doc")["error"]["reason"].alias("reason"))
     total = failed.agg(F.count(F.lit(1))).scalar()
     return failed.withColumn("failed_total", total.cast("bigint"))
+
+
+def run_parse_observation_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_observation_responses(read_table(spark, data_dir, "obs_responses"))
+
+
+def run_triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triage_responses(read_table(spark, data_dir, "obs_responses"))
+
+
+def run_flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return flatten_observations(raw.obs_responses, raw.station_registry)
+
+
+def run_response_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return response_failures(read_table(spark, data_dir, "obs_responses"))

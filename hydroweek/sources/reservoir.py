@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.functions.text import snake_case
+from hydroweek.sources.tables import read_table
 
 AREA_LISTS = ("land", "elspot", "vassdrag")
 
@@ -64,3 +65,11 @@ def unnest_area_document(power_areas: DataFrame, field: str = "elspot") -> DataF
     if field not in AREA_LISTS:
         raise ValueError(f"field must be one of {AREA_LISTS}, got {field!r}")
     return unnest_child(latest_document(power_areas), field)
+
+
+def run_unnest_area_document(spark: SparkSession, data_dir: str, field: str = "elspot") -> DataFrame:
+    return unnest_area_document(read_table(spark, data_dir, "power_areas"), field)
+
+
+def run_normalize_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize_columns(read_table(spark, data_dir, "reservoir_feed"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.functions.areas import AreaError, UNKNOWN_AREA, area_for_county, parse_areas
 from hydroweek.operators.rollup import counts_with_total
+from hydroweek.sources.tables import read_table
 
 # A station is active when it has no end date or one that sorts after this text.
 ACTIVE_CUTOFF = "2024-01-01"
@@ -90,3 +91,35 @@ def plan_backfill(registry: DataFrame, start: dt.date | str, end: dt.date | str,
     stations = registry_for_areas(registry, areas)
     s, e = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
     return stations.select("station_id", "el_area", F.inline(year_chunks(s, e)))
+
+
+def run_registry_for_areas(spark: SparkSession, data_dir: str, areas: Iterable[str] | None = None) -> DataFrame:
+    return registry_for_areas(read_table(spark, data_dir, "station_registry"), areas)
+
+
+def run_county_area_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return county_area_mapping(read_table(spark, data_dir, "weather_stations"))
+
+
+def run_discover_stations(spark: SparkSession, data_dir: str, active_only: bool = True,
+                          areas: Iterable[str] | None = None, cutoff: str = ACTIVE_CUTOFF) -> DataFrame:
+    return discover_stations(read_table(spark, data_dir, "weather_stations"), active_only, areas, cutoff)
+
+
+def run_station_counts_by_area(spark: SparkSession, data_dir: str, active_only: bool = True,
+                               areas: Iterable[str] | None = None) -> DataFrame:
+    return station_counts_by_area(discover_stations(read_table(spark, data_dir, "weather_stations"),
+                                                    active_only, areas))
+
+
+def run_split_ranges_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_ranges_by_year(read_table(spark, data_dir, "obs_responses"))
+
+
+# Default range of a full backfill: the whole rainfall history.
+BACKFILL_START, BACKFILL_END = "2015-01-01", "2027-01-01"
+
+
+def run_plan_backfill(spark: SparkSession, data_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END,
+                      areas: Iterable[str] | None = None) -> DataFrame:
+    return plan_backfill(read_table(spark, data_dir, "station_registry"), start, end, areas)
