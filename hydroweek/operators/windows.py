@@ -17,24 +17,31 @@ from hydroweek.functions.numeric import exact, rounded
 
 
 def _year_to_date(keys: Sequence[str], year_col: str, week_col: str):
-    return (Window.partitionBy(*keys, year_col).orderBy(week_col)
+    # NULL weeks sort last, so they never fall inside the frame of a row with a week.
+    return (Window.partitionBy(*keys, year_col).orderBy(F.col(week_col).asc_nulls_last())
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def _dated(expr: Column, year_col: str, week_col: str) -> Column:
+    """A row without a year or week compares with no row, so its year-to-date value is NULL."""
+    return F.when(F.col(year_col).isNotNull() & F.col(week_col).isNotNull(), expr)
+
+
 def ytd_min(value: str, keys: Sequence[str], year_col: str = "iso_year", week_col: str = "iso_week") -> Column:
     """Lowest non-NULL value so far in the ISO year of the series."""
-    return F.min(value).over(_year_to_date(keys, year_col, week_col))
+    return _dated(F.min(value).over(_year_to_date(keys, year_col, week_col)), year_col, week_col)
 
 
 def ytd_max(value: str, keys: Sequence[str], year_col: str = "iso_year", week_col: str = "iso_week") -> Column:
     """Highest non-NULL value so far in the ISO year of the series."""
-    return F.max(value).over(_year_to_date(keys, year_col, week_col))
+    return _dated(F.max(value).over(_year_to_date(keys, year_col, week_col)), year_col, week_col)
 
 
 def ytd_sum(value: str, keys: Sequence[str], places: int, year_col: str = "iso_year",
             week_col: str = "iso_week") -> Column:
     """Running total reset each ISO year, summed on exact decimals and rounded."""
-    return rounded(F.sum(exact(value)).over(_year_to_date(keys, year_col, week_col)), places)
+    total = F.sum(exact(value)).over(_year_to_date(keys, year_col, week_col))
+    return _dated(rounded(total, places), year_col, week_col)
 
 
 def moving_average(value: str, keys: Sequence[str], order: Sequence[str | Column], places: int,
@@ -44,5 +51,6 @@ def moving_average(value: str, keys: Sequence[str], order: Sequence[str | Column
     Rows, not weeks: the frame crosses gaps and years, and short frames at the start
     of a series are allowed.
     """
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(n - 1), Window.currentRow)
+    ordering = [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(-(n - 1), Window.currentRow)
     return rounded(F.avg(exact(value)).over(w), places)
