@@ -20,20 +20,29 @@ def station_weekly(daily: DataFrame, value: str = "precipitation_mm", date_col:
                    keys: Sequence[str] = ("el_area", "station_id"), places: int = 1) -> DataFrame:
     """Per series and ISO week: first and last date, rows, sum, mean, maximum, rows above 0.
 
-    ``daily`` must already carry ``iso_year`` and ``iso_week``. Sum and mean are exact
-    decimals rounded half away from zero.
+    ``daily`` must already carry ``iso_year`` and ``iso_week`` and no NULL ``value``.
+    Sum and mean are exact decimals rounded half away from zero; the mean is the exact
+    sum divided by the row count, so one decimal buffer serves both. The maximum is
+    taken on the doubles and converted once, which gives the same value.
     """
+    total = F.sum(exact(value))
+    days = F.count(F.lit(1))
     return daily.groupBy(*keys, "iso_year", "iso_week").agg(
         F.min(date_col).alias("week_start_date"),
         F.max(date_col).alias("week_end_date"),
-        F.count(F.lit(1)).alias("days_with_data"),
-        rounded(F.sum(exact(value)), places).alias("weekly_precipitation_mm"),
-        rounded(F.avg(exact(value)), places).alias("avg_daily_precipitation_mm"),
-        rounded(F.max(exact(value)), places).alias("max_daily_precipitation_mm"),
+        days.alias("days_with_data"),
+        rounded(total, places).alias("weekly_precipitation_mm"),
+        rounded(total / days, places).alias("avg_daily_precipitation_mm"),
+        rounded(exact(F.max(value)), places).alias("max_daily_precipitation_mm"),
         F.count_if(F.col(value) > 0).alias("rainy_days"),
     )
 
 
+def exact_mean(col: str) -> Column:
+    """Mean of the non-NULL values on exact decimals: exact sum over count."""
+    return F.sum(exact(col)) / F.count(col)
+
+
 def area_weekly(station_weeks: DataFrame, keys: Sequence[str] = ("el_area",), places: int = 1) -> DataFrame:
     """Per area and ISO week, each station weighted equally, from the rounded station values.
 
@@ -45,13 +54,13 @@ def area_weekly(station_weeks: DataFrame, keys: Sequence[str] = ("el_area",), pl
         F.min("week_start_date").alias("week_start_date"),
         F.max("week_end_date").alias("week_end_date"),
         F.count("station_id").alias("station_count"),
-        rounded(F.avg(exact("weekly_precipitation_mm")), places).alias("weekly_precipitation_mm"),
-        rounded(F.avg(exact("avg_daily_precipitation_mm")), places).alias("avg_daily_precipitation_mm"),
-        rounded(F.max(exact("max_daily_precipitation_mm")), places).alias("max_daily_precipitation_mm"),
-        rounded(F.avg(exact("rainy_days")), places).alias("avg_rainy_days"),
-        rounded(F.min(exact("weekly_precipitation_mm")), places).alias("min_station_weekly_mm"),
-        rounded(F.max(exact("weekly_precipitation_mm")), places).alias("max_station_weekly_mm"),
-        rounded(F.avg(exact("days_with_data")), places).alias("avg_days_with_data"),
+        rounded(exact_mean("weekly_precipitation_mm"), places).alias("weekly_precipitation_mm"),
+        rounded(exact_mean("avg_daily_precipitation_mm"), places).alias("avg_daily_precipitation_mm"),
+        rounded(exact(F.max("max_daily_precipitation_mm")), places).alias("max_daily_precipitation_mm"),
+        rounded(exact_mean("rainy_days"), places).alias("avg_rainy_days"),
+        rounded(exact(F.min("weekly_precipitation_mm")), places).alias("min_station_weekly_mm"),
+        rounded(exact(F.max("weekly_precipitation_mm")), places).alias("max_station_weekly_mm"),
+        rounded(exact_mean("days_with_data"), places).alias("avg_days_with_data"),
     )
 
 
