@@ -184,7 +184,7 @@ def test_county_mapping_and_activity(spark):
     assert mapped == {"SN1": "NO3", "SN2": None, "SN3": None, "SN4": "NO5"}
     listed = ST.discover_stations(cat, active_only=False).collect()
     assert [(r.id, r.is_active) for r in listed] == [("SN2", False), ("SN3", True), ("SN1", True), ("SN4", False)]
-    assert [r.id for r in ST.discover_stations(cat)] == ["SN3", "SN1"]
+    assert [r.id for r in ST.discover_stations(cat).collect()] == ["SN3", "SN1"]
     counts = {(r.el_area, r.is_total): r.station_count for r in ST.station_counts_by_area(
         ST.discover_stations(cat, active_only=False)).collect()}
     assert counts == {("??", False): 2, ("NO3", False): 1, ("NO5", False): 1, (None, True): 4}
