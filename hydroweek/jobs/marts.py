@@ -73,19 +73,23 @@ def refresh_marts(models: Models, mart_dir: str) -> DataFrame:
     (NULL when skipped; a skipped mart keeps its previous content).
     """
     spark = models.raw.spark
+    # The weekly rainfall panel and the area dimension feed several checks and marts:
+    # compute each once and cut its lineage in the shared checkpoint folder.
+    weekly = models.int_precipitation_weekly.checkpoint(eager=True)
+    dims = models.int_dimensions.checkpoint(eager=True)
+    shared = {"int_precipitation_weekly": weekly, "int_dimensions": dims, "dim_el_area": dims}
     for name in VIEW_MODELS:
-        models.model(name).createOrReplaceTempView(name)
+        shared.get(name, models.model(name)).createOrReplaceTempView(name)
 
     # The check results are 19 rows; bringing them to the driver decides which marts to write.
-    failed_models = {r["model"] for r in model_checks(models).filter(~F.col("passed")).collect()}
+    failed_models = {r["model"] for r in model_checks(models, shared).filter(~F.col("passed")).collect()}
 
-    weekly = models.int_precipitation_weekly.checkpoint(eager=True)
     stored: dict[str, DataFrame] = {}
     results: list[tuple[str, str, int | None]] = []
 
     def build(name: str) -> DataFrame:
         if name == "dim_el_area":
-            return models.dim_el_area
+            return M.dim_el_area(dims)
         if name == "fct_reservoir_weekly":
             return models.fct_reservoir_weekly
         if name == "rpt_reservoir_trends":
