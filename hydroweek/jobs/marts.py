@@ -81,7 +81,7 @@ def refresh_marts(models: Models, mart_dir: str) -> DataFrame:
     for name in VIEW_MODELS:
         shared.get(name, models.model(name)).createOrReplaceTempView(name)
 
-    # The check results are 19 rows; bringing them to the driver decides which marts to write.
+    # The check results are 19 rows; bringing them to the Spark driver decides which marts to write.
     failed_models = {r["model"] for r in model_checks(models, shared).filter(~F.col("passed")).collect()}
 
     stored: dict[str, DataFrame] = {}

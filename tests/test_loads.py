@@ -192,3 +192,23 @@ def test_station_weekly_stream_restarts_and_matches_batch(spark, tmp_path):
     got = run_station_weekly_stream(spark, landing, target, ckpt)
     want = station_weekly_precipitation(stg_precipitation(spark.createDataFrame(rows + late, RAW)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_csv_export_quotes_and_leaves_nulls_empty(spark, tmp_path):
+    import csv
+    import glob
+
+    registry = spark.createDataFrame([("SN1", 'Fjell, "Øvre"\nstasjon', "NO1")],
+                                     "station_id string, station_name string, el_area string")
+    body = json.dumps({"data": [{"sourceId": "SN1:0", "referenceTime": "2024-02-28T06:00:00.000Z",
+                                 "observations": [{"elementId": "sum(precipitation_amount P1D)", "value": None}]}]})
+    responses = spark.createDataFrame([(1, "SN1", D(2024, 2, 28), D(2024, 2, 29), T0, 200, body)], RESP)
+    path = str(tmp_path / "export")
+    result, written = P.export_precipitation_csv(spark, path, responses, registry, "2024-02-28", "2024-02-29")
+    assert result.status == "loaded" and written.count() == 1
+    files = glob.glob(f"{path}/*.csv")
+    assert len(files) == 1
+    with open(files[0], newline="", encoding="utf-8") as fh:
+        rows = list(csv.reader(fh))
+    assert rows == [["station_id", "station_name", "el_area", "reference_time", "precipitation_mm", "quality_code"],
+                    ["SN1", 'Fjell, "Øvre"\nstasjon', "NO1", "2024-02-28", "", ""]]
