@@ -54,3 +54,15 @@ def moving_average(value: str, keys: Sequence[str], order: Sequence[str | Column
     ordering = [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in order]
     w = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(-(n - 1), Window.currentRow)
     return rounded(F.avg(exact(value)).over(w), places)
+
+
+def previous_year(value: str, keys: Sequence[str], year_col: str = "iso_year") -> Column:
+    """``value`` of the same keys exactly one year earlier, NULL when that year is missing.
+
+    For a panel unique on (keys, year) this equals the equi-join to a copy shifted by a
+    year, without computing the panel twice: a ``lag`` over the keys ordered by year,
+    kept only when the previous row is the year just before.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(year_col).asc_nulls_last())
+    before = F.lag(F.struct(F.col(year_col).alias("y"), F.col(value).alias("v"))).over(w)
+    return F.when(before["y"] == F.col(year_col) - 1, before["v"])

@@ -33,7 +33,7 @@ from hydroweek.operators.clean import band_status, drop_missing, electricity_are
 from hydroweek.operators.joins import attach_counts, attach_dimension, attach_seasonal_band, year_over_year
 from hydroweek.operators.rollup import area_weekly, count_distinct_by, distinct_rows, station_weekly
 from hydroweek.operators.sets import tagged_union
-from hydroweek.operators.windows import moving_average, ytd_max, ytd_min, ytd_sum
+from hydroweek.operators.windows import moving_average, previous_year, ytd_max, ytd_min, ytd_sum
 from hydroweek.sources.reservoir import unnest_area_document
 from hydroweek.sources.tables import RawTables
 
@@ -195,8 +195,12 @@ def rpt_reservoir_trends(fct: DataFrame, dim: DataFrame) -> DataFrame:
 
 def rpt_precipitation_trends(weekly: DataFrame, dim: DataFrame) -> DataFrame:
     """Rainfall trend report: previous year, year-to-date total, twelve-week moving mean."""
-    with_prev = year_over_year(weekly, ["el_area", "iso_week"], "weekly_precipitation_mm",
-                               "precip_mm_prev_year", "precip_yoy_change_mm", 1)
+    # The weekly panel is unique per area, year and week, so the previous year is a lag
+    # over (area, week) instead of a self-join that would compute the panel twice.
+    prev = previous_year("weekly_precipitation_mm", ["el_area", "iso_week"])
+    with_prev = (weekly.withColumn("precip_mm_prev_year", prev)
+                 .withColumn("precip_yoy_change_mm",
+                             rounded(exact("weekly_precipitation_mm") - exact("precip_mm_prev_year"), 1)))
     named = attach_dimension(with_prev, dim, "el_area")
     return named.select(
         "el_area", "area_name", "iso_year", "iso_week", "week_start_date", "week_end_date",
