@@ -53,3 +53,15 @@ def run_slowest_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_slowest_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return slowest_queries(read_table(spark, data_dir, "run_spans"))
+
+
+# Reference SQL (DuckDB dialect) over the span log registered as view run_spans.
+SLOWEST_STEPS_SQL = """
+SELECT span_name, attributes.node_outcome AS outcome, attributes.materialization AS mat,
+       attributes.duration_ms AS ms, attributes.rows_affected AS rows
+FROM run_spans WHERE record_type = 'SpanEnd' AND attributes.duration_ms IS NOT NULL"""
+
+SLOWEST_QUERIES_SQL = """
+SELECT span_name AS query, attributes.query_outcome AS outcome,
+       epoch_us(end_time_unix_nano) // 1000 - epoch_us(start_time_unix_nano) // 1000 AS ms
+FROM run_spans WHERE record_type = 'SpanEnd' AND starts_with(span_name, 'Query executed')"""

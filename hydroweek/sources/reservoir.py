@@ -73,3 +73,17 @@ def run_unnest_area_document(spark: SparkSession, data_dir: str, field: str = "e
 
 def run_normalize_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_columns(read_table(spark, data_dir, "reservoir_feed"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+UNNEST_AREA_DOCUMENT_SQL = """
+SELECT e.navn, e.navn_langt, e.beskrivelse, e.omr_type, e.omrnr, CAST(i - 1 AS INTEGER) AS list_index
+FROM (SELECT unnest(elspot) AS e, unnest(range(1, len(elspot) + 1)) AS i
+      FROM power_areas WHERE fetched_at = (SELECT max(fetched_at) FROM power_areas)) t
+WHERE e IS NOT NULL"""
+
+NORMALIZE_FEED_COLUMNS_SQL = """
+SELECT dato_Id AS dato_id, omrType AS omr_type, omrnr, iso_aar, iso_uke, fyllingsgrad,
+       kapasitet_TWh AS kapasitet_t_wh, fylling_TWh AS fylling_t_wh, fyllingsgrad_forrige_uke,
+       endring_fyllingsgrad, neste_Publiseringsdato AS neste_publiseringsdato, fetched_at
+FROM reservoir_feed"""

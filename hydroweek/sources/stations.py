@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroweek.functions.areas import AreaError, UNKNOWN_AREA, area_for_county, parse_areas
+from hydroweek.functions.areas import COUNTY_KEYWORDS, AreaError, UNKNOWN_AREA, area_for_county, parse_areas
 from hydroweek.operators.rollup import counts_with_total
 from hydroweek.sources.tables import read_table
 
@@ -123,3 +123,42 @@ BACKFILL_START, BACKFILL_END = "2015-01-01", "2027-01-01"
 def run_plan_backfill(spark: SparkSession, data_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END,
                       areas: Iterable[str] | None = None) -> DataFrame:
     return plan_backfill(read_table(spark, data_dir, "station_registry"), start, end, areas)
+
+
+def _county_case(col: str) -> str:
+    whens = " ".join(f"WHEN contains(upper({col}), '{kw}') THEN '{area}'"
+                     for area, kws in COUNTY_KEYWORDS for kw in kws)
+    return f"CASE {whens} END"
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+COUNTY_AREA_MAPPING_SQL = f"SELECT station_id, county, {_county_case('county')} AS el_area FROM weather_stations"
+
+DISCOVER_STATIONS_SQL = f"""
+SELECT station_id AS id, coalesce(station_name, '') AS name, coalesce(county, '') AS county,
+       coalesce(municipality, '') AS municipality, {_county_case('county')} AS el_area,
+       valid_to IS NULL OR valid_to > '{ACTIVE_CUTOFF}' AS is_active
+FROM weather_stations WHERE valid_to IS NULL OR valid_to > '{ACTIVE_CUTOFF}'"""
+
+STATION_COUNTS_BY_AREA_SQL = f"""
+WITH listed AS ({DISCOVER_STATIONS_SQL})
+SELECT coalesce(el_area, '??') AS el_area, false AS is_total, count(*) AS station_count
+FROM listed GROUP BY coalesce(el_area, '??')
+UNION ALL SELECT NULL, true, count(*) FROM listed"""
+
+SPLIT_RANGES_BY_YEAR_SQL = """
+SELECT request_id, greatest(period_start, make_date(y, 1, 1)) AS chunk_start,
+       least(period_end, make_date(y + 1, 1, 1)) AS chunk_end
+FROM (SELECT request_id, period_start, period_end,
+             unnest(range(year(period_start), year(period_end - INTERVAL 1 DAY) + 1)) AS y
+      FROM obs_responses WHERE period_start < period_end) t"""
+
+REGISTRY_FOR_AREAS_SQL = """
+SELECT * FROM station_registry WHERE el_area IN ('NO1', 'NO2', 'NO3', 'NO4', 'NO5')"""
+
+PLAN_BACKFILL_SQL = f"""
+SELECT station_id, el_area, greatest(DATE '{BACKFILL_START}', make_date(y, 1, 1)) AS chunk_start,
+       least(DATE '{BACKFILL_END}', make_date(y + 1, 1, 1)) AS chunk_end
+FROM station_registry,
+     (SELECT unnest(range(year(DATE '{BACKFILL_START}'), year(DATE '{BACKFILL_END}' - INTERVAL 1 DAY) + 1)) AS y) c
+WHERE el_area IN ('NO1', 'NO2', 'NO3', 'NO4', 'NO5')"""
