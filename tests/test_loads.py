@@ -212,3 +212,20 @@ def test_csv_export_quotes_and_leaves_nulls_empty(spark, tmp_path):
         rows = list(csv.reader(fh))
     assert rows == [["station_id", "station_name", "el_area", "reference_time", "precipitation_mm", "quality_code"],
                     ["SN1", 'Fjell, "Øvre"\nstasjon', "NO1", "2024-02-28", "", ""]]
+
+
+def test_load_time_text_is_utc_whatever_the_session_zone(spark, tmp_path):
+    target = _base(spark, tmp_path)
+    responses = spark.createDataFrame([
+        (1, "SN1", D(2024, 2, 28), D(2024, 2, 29), dt.datetime(2024, 3, 1), 200, _body([("SN1", "2024-02-28", 7.0)]))],
+        RESP)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        P.load_precipitation(spark, target, responses, _registry(spark), "2024-02-28", "2024-02-29", ["NO1"],
+                             "2024-03-03 06:00:00")
+        stamped = (read_raw_precipitation(spark, target).filter(F.col("precipitation_mm") == 7.0)
+                   .select(F.unix_seconds("ingested_at")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert stamped == int(dt.datetime(2024, 3, 3, 6, tzinfo=dt.timezone.utc).timestamp())
