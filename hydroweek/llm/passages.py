@@ -8,7 +8,8 @@ existing ones for suffixes that occur more than once; tables of about equal size
 
 Only texts around repeated suffixes can hold repeated passages. These are compared in full:
 first as stretches of passages with the same suffix, and where stretches differ, passage by
-passage. What isn't the earliest occurrence is removed.
+passage, in groups with the same suffix. Only where very many different stretches share a
+suffix are their passages dealt out one by one. What isn't the earliest occurrence is removed.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ PIECE = 2 << 20
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15
 OF_BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, U) | U(1)
+CROWD = 20_000
 PLACES = "number long, other long, doc_id long, start int, size int"
 
 
@@ -50,7 +52,8 @@ class Texts:
     def __init__(self, texts: list[bytes], ids: np.ndarray, offsets: np.ndarray, length: int):
         self.ids, self.offsets = ids, offsets
         self.length, self.sizes = length, np.array([len(text) for text in texts], np.int64)
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        self.data = b"".join(texts)
+        data = np.frombuffer(self.data, np.uint8)
         self.sums = np.zeros(len(data) + 1, U)
         np.cumsum(OF_BYTE[data] * _powers(BASE, len(data) + 1)[:-1], out=self.sums[1:])
         self.shift = _powers(pow(BASE, -1, 1 << 64), len(data) + 1)
@@ -193,8 +196,8 @@ def _first_of(batches: Iterator[pa.RecordBatch], compare: bool, length: int) ->
     """Tells apart first and later occurrences in rows sorted by number, other, doc_id and start.
 
     Later ones are given with ``number`` 0 and the bytes they cover, as are rows that came so.
-    With ``compare``, first occurrences whose ``number`` also has others are given with
-    ``number`` 1 and a hash of their place. One row is remembered from batch to batch.
+    With ``compare``, first occurrences whose ``number`` also has others are given with it
+    and a hash of their place. One row is remembered from batch to batch.
     """
     first = np.empty((5, 0), np.int64)
     for batch in batches:
@@ -213,7 +216,7 @@ def _first_of(batches: Iterator[pa.RecordBatch], compare: bool, length: int) ->
             at = np.flatnonzero(leads)
             same = number[at][1:] == number[at][:-1]
             at = at[np.r_[same, False] | np.r_[False, same]]
-            yield _rows(np.ones(len(at), np.int64), place_hash(ids[at], starts[at]), ids[at], starts[at], sizes[at])
+            yield _rows(number[at], place_hash(ids[at], starts[at]), ids[at], starts[at], sizes[at])
         first = rows[:, lead[-1:]]
 
 
@@ -249,6 +252,59 @@ def _occurrences(texts: DataFrame, known: Bitmap, length: int, suffix: int, sing
     return texts.mapInArrow(find, PLACES)
 
 
+def _contexts(texts: DataFrame, known: Bitmap, length: int, suffix: int) -> DataFrame:
+    """The bytes of the stretches at known places, with their suffix and place."""
+    sent = texts.sparkSession.sparkContext.broadcast(known)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _texts(batches, length):
+            number, at, sizes = part.stretches(suffix)
+            wanted = sent.value.holds(place_hash(*part.places(at)))
+            number, at, sizes = number[wanted], at[wanted], sizes[wanted]
+            found = [part.data[a:b] for a, b in zip(at.tolist(), (at + sizes + length - 1).tolist())]
+            ids, starts = part.places(at)
+            yield pa.RecordBatch.from_arrays([_signed(number), _signed(ids), _signed(starts), pa.array(found, pa.binary())],
+                                             ["number", "doc_id", "start", "text"])
+
+    return texts.mapInArrow(find, "number long, doc_id long, start long, text binary")
+
+
+def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes covered by later occurrences of passages, from contexts sorted by suffix."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None and not batch.num_rows:
+            continue
+        whole = []
+        if batch is None:
+            whole, held = held, []
+        else:
+            number = batch.column("number").to_numpy()
+            last = int(np.argmax(number == number[-1]))  # where the group begins that may go on
+            if last or (held and held[-1].column("number")[0].as_py() != number[0]):
+                whole, held = [*held, batch.slice(0, last)], []
+            held.append(batch.slice(last))
+        rows = pa.Table.from_batches(whole) if whole else None
+        if not rows:
+            continue
+        part = Texts(rows["text"].to_pylist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy(), length)
+        counts = part.sizes - length + 1
+        at = np.repeat(part.starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        number = part.hashes(at, at + length)
+        ids, starts = part.places(at)
+        order = np.lexsort((starts, ids, number))
+        number, ids, starts = number[order], ids[order], starts[order]
+        lead = np.maximum.accumulate(np.where(np.r_[True, number[1:] != number[:-1]], np.arange(len(number)), 0))
+        later = (ids != ids[lead]) | (starts != starts[lead])
+        ids, starts = ids[later], starts[later]
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order]
+        begins = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)][:len(ids)])
+        ends = starts[np.r_[begins[1:], len(ids)][:len(begins)] - 1]
+        nothing = np.zeros(len(begins), np.int64)
+        yield _rows(nothing, nothing, ids[begins], starts[begins], ends - starts[begins] + length)
+
+
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins overlapping and touching spans (doc_id, start, stop), sorted by document and start."""
     last = np.empty((3, 0), np.int64)
@@ -267,14 +323,16 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = spans[:, done:]
 
 
-def repeated_spans(docs: DataFrame, batches: int = 2, length: int = LENGTH, suffix: int = SUFFIX) -> DataFrame:
+def repeated_spans(docs: DataFrame, batches: int = 2, length: int = LENGTH, suffix: int = SUFFIX,
+                   crowd: int = CROWD) -> DataFrame:
     """``doc_id`` and ``spans`` (start and stop, in bytes) of what repeats earlier text.
 
     A byte is in a span if a string of ``length`` bytes that covers it also starts earlier: in
     a document with a smaller id, or earlier in the same one. ``doc_id`` is a whole number; a
     null id comes before all others. Rows that share an id are one document to this
     comparison, so copies of a row don't remove each other. Passages are compared by
-    64-bit hashes. The documents are indexed in as many ``batches``.
+    64-bit hashes. The documents are indexed in as many ``batches``. Up to ``crowd`` different
+    stretches with one suffix are compared in one place.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
@@ -290,7 +348,14 @@ def repeated_spans(docs: DataFrame, batches: int = 2, length: int = LENGTH, suff
         return found.mapInArrow(lambda rows: _first_of(rows, not single, length), PLACES)
 
     stretches = stored(settled(Bitmap.of(reduce(DataFrame.union, repeated)), False), "stretches")
-    passages = settled(Bitmap.of(stretches.filter("number = 1").select("other")), True)
+    unlike = stretches.filter("number != 0").select("number", F.col("other").alias("place"))
+    crowded = stored(unlike.groupBy("number").count().filter(F.col("count") > crowd).select("number"), "crowded")
+    passages = (_contexts(texts, Bitmap.of(unlike.join(crowded, "number", "left_anti").select("place")), length, suffix)
+                .repartition("number").sortWithinPartitions("number")
+                .mapInArrow(lambda rows: _compared(rows, length), PLACES))
+    if not crowded.isEmpty():
+        known = Bitmap.of(unlike.join(crowded, "number", "left_semi").select("place"))
+        passages = passages.union(settled(known, True))
     covered = (stretches.filter("number = 0").union(passages)
                .select("doc_id", F.col("start").cast("long"), (F.col("start") + F.col("size")).cast("long").alias("stop")))
     return (covered.repartition("doc_id").sortWithinPartitions("doc_id", "start")
