@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.llm.batches import stored
-from hydroweek.llm.byte_bpe import decode_documents, encode_documents, read_ranks
+from hydroweek.llm.byte_bpe import encode_documents, read_ranks
 from hydroweek.llm.decontamination import benchmark_hits
 from hydroweek.llm.languages import UNKNOWN, learn_languages, predict_languages
 from hydroweek.llm.secrets import scan_secrets
@@ -52,7 +52,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and their number, with the bytes that they decode to."""
     pieces = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode_documents(encode_documents(docs, pieces), pieces).withColumn("n_tokens", F.size("token_ids"))
+    return encode_documents(docs, pieces, decoded=True).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

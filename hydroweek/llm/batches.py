@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hydroweek.session import shared_dir
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -32,8 +33,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         yield batch.slice(start)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limits the session's Arrow batches by size, for a fixed number of long texts may not fit."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
+
+
 def documents_of(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the columns to ``carry`` along and ``text``, with null as the empty text."""
+    bound_batches(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
     return docs.select("doc_id", *(name for name in carry if name not in ("doc_id", "text")), text)
 

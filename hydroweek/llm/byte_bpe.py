@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the split pattern runs from a character into white space after it, so texts
 # can be cut there first. Python counts \x1c-\x1f as white space, the pattern doesn't.
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 NO_RANK = np.int64(1) << 40
 
 
@@ -131,8 +131,17 @@ def worker_encoder(pieces: tuple[bytes, ...], pattern: str) -> TextEncoder:
     return TextEncoder(pieces, pattern)
 
 
-def encode_documents(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of every document; an empty or null text has no ids."""
+def decode(ids: Iterable[int], pieces: Sequence[bytes]) -> bytes:
+    """The bytes that token ids stand for: their pieces, one after another."""
+    return b"".join(map(pieces.__getitem__, ids))
+
+
+def encode_documents(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_PATTERN,
+                     decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``token_ids`` of every document; an empty or null text has no ids.
+
+    With ``decoded``, also the bytes that the ids decode to, made in the same task.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tuple(pieces), pattern)
@@ -140,35 +149,38 @@ def encode_documents(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_
             ids = encoder.encode(part.column("text").to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, values)],
-                                             ["doc_id", "token_ids"])
+            columns = {"doc_id": part.column("doc_id"), "token_ids": pa.ListArray.from_arrays(ends, values)}
+            if decoded:
+                texts = [decode(np.frombuffer(x, "<i4").tolist(), pieces) for x in ids]
+                columns["decoded"] = pa.array(texts, pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     docs = documents_of(docs)
-    return docs.mapInArrow(encode, f"{schema_of(docs, ['doc_id'])}, token_ids array<int>")
+    return docs.mapInArrow(encode, f"{schema_of(docs, ['doc_id'])}, token_ids array<int>"
+                           + ", decoded binary" * decoded)
 
 
 def decode_documents(encoded: DataFrame, pieces: list[bytes]) -> DataFrame:
     """Adds ``decoded``, the bytes of each row's ``token_ids``, and returns ``doc_id``,
     ``token_ids`` and ``decoded``. Null ids stay null."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("token_ids")
             for start in range(0, batch.num_rows, 256):
-                rows = [None if x is None else b"".join(map(pieces.__getitem__, x))
-                        for x in ids.slice(start, 256).to_pylist()]
+                rows = [None if x is None else decode(x, pieces) for x in ids.slice(start, 256).to_pylist()]
                 part = batch.slice(start, 256)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, pa.binary())],
                                                  [*batch.schema.names, "decoded"])
 
     encoded = encoded.select("doc_id", "token_ids")
-    return encoded.mapInArrow(decode, f"{schema_of(encoded, ['doc_id'])}, token_ids array<int>, decoded binary")
+    return encoded.mapInArrow(concatenate, f"{schema_of(encoded, ['doc_id'])}, token_ids array<int>, decoded binary")
 
 
 def run_byte_bpe(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token ids of every document and their decoding, as counts and digests."""
     pieces = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    done = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), pieces), pieces)
+    done = encode_documents(read_table(spark, data_dir, "documents"), pieces, decoded=True)
     return done.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.jobs.store import remove_own_folder
-from hydroweek.llm.batches import new_folder, schema_of, stored, text_slices
+from hydroweek.llm.batches import bound_batches, new_folder, schema_of, stored, text_slices
 from hydroweek.sources.tables import read_table
 
 LENGTH = 100
@@ -337,6 +337,7 @@ def repeated_spans(docs: DataFrame, batches: int = 2, length: int = LENGTH, suff
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text")).filter(F.length("text") >= length)
+    bound_batches(spark)
     index = SuffixIndex(spark, length, suffix)
     repeated = [stored(index.add(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i)), "repeated")
                 for i in range(batches)]

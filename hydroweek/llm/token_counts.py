@@ -26,7 +26,7 @@ from hydroweek.sources.tables import read_table
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
 # Spaces and what follows them; a space is never merged into the piece before it.
 STRETCH = re.compile(" *[^ ]+| +")
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class TokenCounter:
