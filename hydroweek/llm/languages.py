@@ -31,6 +31,7 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BUCKETS = 4096
 SAMPLE = 500
+PARTS = 64
 UNKNOWN = "und"
 # ASCII characters other than letters separate words.
 LETTERS = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))
@@ -112,8 +113,11 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """
     rows = docs.filter("lang is not null and text is not null").select(
         "lang", "text", F.xxhash64("text").alias("drawn"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
-    drawn = rows.select("lang", "drawn").distinct().withColumn("rank", order).filter(F.col("rank") <= sample)
+    drawn = rows.select("lang", "drawn", F.pmod("drawn", F.lit(PARTS)).alias("part")).distinct()
+    # Ranking within parts first leaves a bounded number of rows of even the most frequent language.
+    for keys in (["lang", "part"], ["lang"]):
+        order = F.row_number().over(Window.partitionBy(*keys).orderBy("drawn"))
+        drawn = drawn.withColumn("rank", order).filter(F.col("rank") <= sample)
     keys = [row.drawn for row in drawn.select("drawn").distinct().collect()]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
