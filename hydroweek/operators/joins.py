@@ -23,19 +23,19 @@ def attach_dimension(df: DataFrame, dim: DataFrame, key: str | Sequence[str],
                      cols: Sequence[str] = ("area_name",)) -> DataFrame:
     """Left join adding ``cols`` of a bounded dimension; an unknown key keeps NULLs.
 
-    ``dim`` must be unique on ``key`` (one row per price area); it is broadcast.
+    ``dim`` must be unique on ``key``. Spark decides by its size whether it is broadcast.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.join(F.broadcast(dim.select(*keys, *cols)), keys, "left")
+    return df.join(dim.select(*keys, *cols), keys, "left")
 
 
 def attach_seasonal_band(df: DataFrame, bands: DataFrame, keys: Sequence[str],
                          cols: Sequence[str]) -> DataFrame:
     """Left join to a seasonal band on area and week, ignoring the year.
 
-    Bands hold at most one row per area and ISO week (53 per area), so they are broadcast.
+    Bands hold at most one row per area and ISO week.
     """
-    return df.join(F.broadcast(bands.select(*keys, *cols)), list(keys), "left")
+    return df.join(bands.select(*keys, *cols), list(keys), "left")
 
 
 def year_over_year(df: DataFrame, keys: Sequence[str], value: str, prev_name: str,

@@ -92,11 +92,11 @@ def table_row_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 def counts_with_total(df: DataFrame, key: str, missing_label: str, count_name: str = "count") -> DataFrame:
     """Rows per ``key`` (NULL counted under ``missing_label``) plus a grand total.
 
-    One ROLLUP: the total row has ``key`` NULL and ``is_total`` true.
+    The total row has ``key`` NULL and ``is_total`` true, and is there for an empty table too.
+    It adds up the counts per key.
     """
-    keyed = df.select(F.coalesce(F.col(key), F.lit(missing_label)).alias(key))
-    return (
-        keyed.rollup(key)
-        .agg(F.count(F.lit(1)).alias(count_name), F.grouping(key).alias("__g"))
-        .select(key, (F.col("__g") == 1).alias("is_total"), count_name)
-    )
+    counts = (df.groupBy(F.coalesce(F.col(key), F.lit(missing_label)).alias(key))
+              .agg(F.count(F.lit(1)).alias(count_name)))
+    total = counts.agg(F.coalesce(F.sum(count_name), F.lit(0)).cast("bigint").alias(count_name))
+    return counts.select(key, F.lit(False).alias("is_total"), count_name).union(
+        total.select(F.lit(None).cast("string"), F.lit(True), count_name))

@@ -26,8 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def default_mart_dir(spark: SparkSession) -> str:
-    """Where ``refresh_marts`` and the mart queries store their tables by default."""
-    return f"{warehouse_dir(spark)}/hydroweek/marts"
+    """A fresh folder for a run of ``refresh_marts`` or a mart query that names none, so that
+    results of earlier runs stay readable."""
+    return f"{warehouse_dir(spark)}/hydroweek/marts-{uuid.uuid4().hex}"
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
@@ -36,5 +37,5 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def default_extract_dir(spark: SparkSession) -> str:
-    """Where the report extracts are written by default."""
-    return f"{warehouse_dir(spark)}/hydroweek/extracts"
+    """A fresh folder for a run that exports the report extracts and names none."""
+    return f"{warehouse_dir(spark)}/hydroweek/extracts-{uuid.uuid4().hex}"

@@ -41,7 +41,8 @@ OBSERVATION_SCHEMA = StructType([
     StructField(_CORRUPT, StringType()),
 ])
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
 
 
 def decode_body(body: Column | str) -> Column:
@@ -104,13 +105,11 @@ def triage_responses(responses: DataFrame) -> DataFrame:
 def latest_per_request(responses: DataFrame, keys=("station_id", "period_start", "period_end")) -> DataFrame:
     """The latest response per station and period, by fetched_at, then request_id.
 
-    Planned as an aggregation with partial ``max_by`` in each task, so retries of a
-    popular request are reduced before the shuffle.
+    The winning requests are chosen from a scan of the small columns alone, with partial
+    aggregation in each task, so no body takes part in an aggregation.
     """
-    cols = [c for c in responses.columns if c not in keys]
-    latest = responses.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "request_id")).alias("__r"))
-    return latest.select(*keys, *[F.col("__r")[c].alias(c) for c in cols])
+    latest = responses.groupBy(*keys).agg(F.max(F.struct("fetched_at", "request_id")).alias("__r"))
+    return responses.join(latest.select(F.col("__r.request_id").alias("request_id")), "request_id", "left_semi")
 
 
 def observation_rows(decoded: DataFrame, extra_cols=("request_id",)) -> DataFrame:
@@ -118,8 +117,9 @@ def observation_rows(decoded: DataFrame, extra_cols=("request_id",)) -> DataFram
 
     The station id is the source id before ':' and the date is the reference time before 'T'.
     """
-    ok = decoded.filter(outcome() == OUTCOME_OK)
-    entries = ok.select(*extra_cols, F.explode(F.col("doc")["data"]).alias("d"))
+    # A filter on the outcome would be moved below the decoding and decode each body again.
+    ok = F.when(outcome() == OUTCOME_OK, F.col("doc")["data"])
+    entries = decoded.select(*extra_cols, F.explode_outer(ok).alias("d")).filter(F.col("d").isNotNull())
     obs = entries.select(*extra_cols, "d.sourceId", "d.referenceTime", F.explode("d.observations").alias("o"))
     return obs.filter(F.col("o.elementId") == PRECIPITATION_ELEMENT).select(
         *extra_cols,
@@ -139,10 +139,11 @@ def flatten_observations(responses: DataFrame, registry: DataFrame, extra_cols=(
 
 def response_failures(responses: DataFrame) -> DataFrame:
     """The station-period requests whose latest response failed, with their total count."""
-    latest = with_decoded(latest_per_request(responses))
-    failed = latest.filter(outcome() == OUTCOME_FAILED).select(
-        "station_id", "period_start", "period_end", "status",
-        F.col("doc")["error"]["reason"].alias("reason"))
+    keys = ("station_id", "period_start", "period_end")
+    verdict = F.struct("fetched_at", "request_id", "status", outcome().alias("outcome"),
+                       F.col("doc")["error"]["reason"].alias("reason"))
+    latest = with_decoded(responses).select(*keys, verdict.alias("r")).groupBy(*keys).agg(F.max("r").alias("r"))
+    failed = latest.filter(F.col("r.outcome") == OUTCOME_FAILED).select(*keys, "r.status", "r.reason")
     total = failed.agg(F.count(F.lit(1))).scalar()
     return failed.withColumn("failed_total", total.cast("bigint"))
 

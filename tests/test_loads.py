@@ -87,7 +87,7 @@ def test_failed_response_stops_the_load(spark, tmp_path):
     ], RESP)
     result = P.load_precipitation(spark, target, responses, _registry(spark), "2024-02-28", "2024-02-29")
     assert result.status == "failed" and result.failed_total == 1
-    assert result.failed_sample[0]["station_id"] == "SN2"
+    assert [row.station_id for row in result.failures.collect()] == ["SN2"]
     assert _table(spark, target) == before
 
 
