@@ -5,7 +5,8 @@ the range. Each year's rows (all stations) are staged in a progress folder and t
 chunk is then recorded as done; a rerun after a stop skips recorded chunks, and a
 chunk interrupted before it was recorded is rewritten from scratch (its staging
 partition is overwritten), so no chunk's rows are lost or written twice. When all
-chunks are staged, the range is replaced in one step, which is itself repeatable.
+chunks are staged, the range is replaced in one step, which is recorded too. Progress
+belongs to one batch of responses: a revised response starts a new backfill.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ import datetime as dt
 import hashlib
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.functions.areas import parse_areas
 from hydroweek.jobs.precipitation import (
-    LoadResult, _gate, _load_time, as_date, batch_rows,
+    LoadResult, _gate, _load_time, as_date, batch_rows, decoded_once,
 )
 from hydroweek.jobs.raw_store import COLUMNS, create_raw_precipitation, replace_range
+from hydroweek.jobs.store import path_exists, was_published
 from hydroweek.session import shared_dir
-from hydroweek.sources.observations import latest_per_request, with_decoded
+from hydroweek.sources.observations import latest_per_request
 from hydroweek.sources.stations import plan_backfill
 
 
@@ -34,11 +35,25 @@ def progress_folder(spark: SparkSession, target: str, start: dt.date, end: dt.da
     return f"{shared_dir(spark)}/hydroweek/backfill/{key}"
 
 
+def batch_digest(spark: SparkSession, batch: DataFrame, registry: DataFrame) -> str:
+    """A digest of the responses and stations that a backfill takes, whatever their order."""
+    parts = [df.agg(F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")))).first()[0]
+             for df in (batch, registry)]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
 def _done_chunks(spark: SparkSession, progress: str) -> set[dt.date]:
-    try:
-        return {r[0] for r in spark.read.parquet(f"{progress}/done").select("chunk_start").distinct().collect()}
-    except AnalysisException:  # nothing recorded yet
+    if not path_exists(spark, f"{progress}/done"):
         return set()
+    return {r[0] for r in spark.read.parquet(f"{progress}/done").select("chunk_start").distinct().collect()}
+
+
+def _staged_counts(spark: SparkSession, progress: str) -> tuple[int, int]:
+    """Valid and rejected rows of the staged chunks."""
+    if not path_exists(spark, f"{progress}/rows"):
+        return 0, 0
+    counts = spark.read.parquet(f"{progress}/rows").agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
+    return counts[0], counts[1]
 
 
 def backfill_precipitation(spark: SparkSession, target: str, responses: DataFrame, registry: DataFrame,
@@ -47,18 +62,23 @@ def backfill_precipitation(spark: SparkSession, target: str, responses: DataFram
                            stop_after: int | None = None) -> LoadResult:
     """Backfill ``[start, end)`` for ``areas`` from the responses matching the chunk work list.
 
-    ``stop_after`` stops after staging that many chunks (used to exercise a resume).
+    A rerun with the same batch writes only what is missing, and nothing once the range is
+    replaced; name another ``progress`` folder to load the same batch anew. ``stop_after``
+    stops after staging that many chunks, to spread a long backfill over several runs.
     """
     start, end = as_date(start), as_date(end)
     scope = parse_areas(areas)
-    progress = progress or progress_folder(spark, target, start, end, scope)
     create_raw_precipitation(spark, target)
 
     work = plan_backfill(registry, start, end, scope)
     items = work.select("station_id", F.col("chunk_start").alias("period_start"),
                         F.col("chunk_end").alias("period_end"))
-    counted = responses.join(items, ["station_id", "period_start", "period_end"], "left_semi")
-    decoded = with_decoded(latest_per_request(counted))
+    batch = latest_per_request(responses.join(items, ["station_id", "period_start", "period_end"], "left_semi"))
+    progress = f"{progress or progress_folder(spark, target, start, end, scope)}/{batch_digest(spark, batch, registry)}"
+    if was_published(spark, target, progress):
+        n_valid, n_rejected = _staged_counts(spark, progress)
+        return LoadResult("loaded", rows_written=n_valid, rows_rejected=n_rejected)
+    decoded = decoded_once(spark, batch)
     failed = _gate(decoded)
     if failed:
         return failed
@@ -80,13 +100,9 @@ def backfill_precipitation(spark: SparkSession, target: str, responses: DataFram
         spark.createDataFrame([(chunk_start,)], "chunk_start date").write.mode("append").parquet(f"{progress}/done")
         staged_now += 1
 
-    try:
-        staged = spark.read.parquet(f"{progress}/rows")
-    except AnalysisException:  # no chunk produced rows
-        return LoadResult("no_rows")
-    counts = {r["valid"]: r["n"] for r in staged.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_valid, n_rejected = counts.get(True, 0), counts.get(False, 0)
+    n_valid, n_rejected = _staged_counts(spark, progress)
     if n_valid == 0:
         return LoadResult("no_rows", rows_rejected=n_rejected)
-    replace_range(spark, target, staged.filter(F.col("valid")).select(*COLUMNS), start, end, scope)
+    staged = spark.read.parquet(f"{progress}/rows").filter(F.col("valid")).select(*COLUMNS)
+    replace_range(spark, target, staged, start, end, scope, label=progress)
     return LoadResult("loaded", rows_written=n_valid, rows_rejected=n_rejected)

@@ -13,13 +13,12 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from hydroweek.functions.areas import AREA_CODES
-from hydroweek.jobs.store import remove_own_folder
+from hydroweek.jobs.store import finish_publish, path_exists, publish
 from hydroweek.session import new_work_dir
 
 PRECIPITATION_SCHEMA = StructType([
@@ -64,10 +63,12 @@ def read_raw_precipitation(spark: SparkSession, path: str, months: Iterable[str]
 
 
 def create_raw_precipitation(spark: SparkSession, path: str) -> None:
-    """Create the raw table (an empty partitioned folder) if it does not exist."""
-    try:
-        spark.read.schema(_STORED_SCHEMA).parquet(path).limit(0).collect()
-    except AnalysisException:  # the folder is missing
+    """Create the raw table (an empty partitioned folder) if it does not exist.
+
+    Every load starts here, so a publish that an earlier load left unfinished is finished first.
+    """
+    finish_publish(spark, path, publish_months)
+    if not path_exists(spark, path):
         spark.createDataFrame([], _STORED_SCHEMA).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
 
 
@@ -85,7 +86,7 @@ def _in_range_and_scope(start: dt.date, end: dt.date, scope: list[str] | None):
 
 
 def replace_range(spark: SparkSession, path: str, incoming: DataFrame, start: dt.date, end: dt.date,
-                  scope: list[str] | None = None) -> None:
+                  scope: list[str] | None = None, label: str = "") -> None:
     """Replace the rows with reference_time in ``[start, end)`` (and el_area in ``scope``) by ``incoming``.
 
     ``scope`` None or all five areas removes every row of the range, unmapped stations
@@ -97,29 +98,35 @@ def replace_range(spark: SparkSession, path: str, incoming: DataFrame, start: dt
         return
     current = read_raw_precipitation(spark, path, months)
     kept = current.filter(~_in_range_and_scope(start, end, scope))
-    rewrite_months(spark, path, months, kept.unionByName(incoming.select(*COLUMNS)))
+    rewrite_months(spark, path, months, kept.unionByName(incoming.select(*COLUMNS)), label)
 
 
-def rewrite_months(spark: SparkSession, path: str, months: list[str], rows: DataFrame) -> None:
+def rewrite_months(spark: SparkSession, path: str, months: list[str], rows: DataFrame, label: str = "") -> None:
     """Make ``rows`` the whole content of the month partitions ``months`` of the table.
 
-    ``rows`` may read the table itself: it is staged first, then published with dynamic
-    partition overwrite; a listed month that ends up without rows is cleared.
+    ``rows`` may read the table itself: it is staged first. ``label`` names the publish, so that
+    a repeated job can tell that its rows are in the table.
     """
     staging = new_work_dir(spark, "month-rewrite")
-    rows.select(*COLUMNS).withColumn(PARTITION_COL, month_of()).write.partitionBy(PARTITION_COL).parquet(staging)
+    # Rebalancing gathers small months into one file each and splits large ones.
+    (rows.select(*COLUMNS).withColumn(PARTITION_COL, month_of()).hint("rebalance", PARTITION_COL)
+     .write.partitionBy(PARTITION_COL).parquet(staging))
+    publish(spark, path, staging, publish_months, label, months)
+
+
+def publish_months(spark: SparkSession, path: str, staging: str, months: list[str]) -> None:
+    """Replace the partitions ``months`` by the staged ones; a month without staged rows is cleared."""
     staged = spark.read.schema(_STORED_SCHEMA).parquet(staging)
     # Both lists are bounded by the number of months rewritten.
     before = {r[0] for r in spark.read.schema(_STORED_SCHEMA).parquet(path)
               .filter(F.col(PARTITION_COL).isin(months)).select(PARTITION_COL).distinct().collect()}
     after = {r[0] for r in staged.select(PARTITION_COL).distinct().collect()}
     if after:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", PARTITION_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COL).parquet(path))
     emptied = sorted(before - after)
     if emptied:
         _clear_partitions(spark, path, emptied)
-    remove_own_folder(spark, staging)
 
 
 def _clear_partitions(spark: SparkSession, path: str, months: list[str]) -> None:

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from hydroweek.jobs.store import publish_staged, store_table
+from hydroweek.jobs.store import finish_publish, path_exists, publish_staged, replace_table, store_table
 from hydroweek.sources.reservoir import BAND_KEY, RESERVOIR_COLUMNS, RESERVOIR_KEY, normalize_columns, unnest_area_document
 
 
@@ -49,10 +48,9 @@ def upsert(target: DataFrame, incoming_rows: DataFrame, keys: Sequence[str]) ->
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # no table yet: merge into an empty one
-        return spark.createDataFrame([], schema)
+    """The table that a merge starts from, after finishing an interrupted publish of it."""
+    finish_publish(spark, path, replace_table)
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def upsert_reservoir_stats(spark: SparkSession, target_path: str, feed: DataFrame) -> DataFrame:

@@ -2,15 +2,25 @@
 
 Plain Parquet has no transactions: overwriting a path that the same plan reads fails
 and leaves the folder empty. A job that rewrites a table it reads therefore writes the
-result to a fresh staging folder first and publishes from there. Publishing is not
-atomic; one writer per table is assumed.
+result to a fresh staging folder first and publishes from there. A log in the shared
+folder notes each publish before it starts and after it ends. If a job stops in between,
+the next one finishes the publish from the staged copy before it reads the table.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hydroweek.session import new_work_dir, shared_dir
 
-from hydroweek.session import new_work_dir
+PUBLISH_LOG = "staging string, label string, months array<string>, done boolean"
+# Writes the staged copy over the table: (spark, target, staging, months).
+Publisher = Callable[[SparkSession, str, str, "list[str] | None"], None]
 
 
 def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -35,15 +45,55 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def _log_path(spark: SparkSession, target: str) -> str:
+    return f"{shared_dir(spark)}/hydroweek/publishes/{hashlib.sha1(target.encode()).hexdigest()}"
+
+
+def _note(spark: SparkSession, target: str, entry: tuple) -> None:
+    spark.createDataFrame([entry], PUBLISH_LOG).coalesce(1).write.mode("append").parquet(_log_path(spark, target))
+
+
+def publish(spark: SparkSession, target: str, staging: str, publisher: Publisher, label: str = "",
+            months: list[str] | None = None) -> None:
+    """Publish a complete staging folder made by this run as ``target``, then remove it."""
+    _note(spark, target, (staging, label, months, False))
+    publisher(spark, target, staging, months)
+    _note(spark, target, (staging, label, months, True))
+    remove_own_folder(spark, staging)
+
+
+def finish_publish(spark: SparkSession, target: str, publisher: Publisher) -> None:
+    """Repeat a publish of ``target`` that an earlier job began and did not end."""
+    if not path_exists(spark, _log_path(spark, target)):
+        return
+    log = spark.read.schema(PUBLISH_LOG).parquet(_log_path(spark, target))
+    # At most one: every job finishes an open publish before its own.
+    for entry in log.groupBy("staging", "label", "months").agg(F.bool_or("done").alias("done")).filter("NOT done").collect():
+        publisher(spark, target, entry.staging, entry.months)
+        _note(spark, target, (entry.staging, entry.label, entry.months, True))
+
+
+def was_published(spark: SparkSession, target: str, label: str) -> bool:
+    """Whether a publish with this label has reached ``target``."""
+    if not path_exists(spark, _log_path(spark, target)):
+        return False
+    log = spark.read.schema(PUBLISH_LOG).parquet(_log_path(spark, target))
+    return not log.filter(F.col("done") & (F.col("label") == label)).isEmpty()
+
+
+def replace_table(spark: SparkSession, target: str, staging: str, months: list[str] | None = None) -> None:
+    """Make the staged rows the whole content of ``target``."""
+    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+
+
 def publish_staged(df: DataFrame, target: str, label: str = "stage") -> DataFrame:
     """Write ``df`` to a new staging folder, then replace ``target`` with the staged rows.
 
     Safe when ``df`` reads ``target`` itself: the plan that overwrites ``target`` reads
-    only the staging copy. The staging folder is removed after publishing.
+    only the staging copy.
     """
     spark = df.sparkSession
     staging = new_work_dir(spark, label)
     df.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    remove_own_folder(spark, staging)
+    publish(spark, target, staging, replace_table)
     return spark.read.parquet(target)

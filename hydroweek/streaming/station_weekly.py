@@ -1,31 +1,31 @@
 """Per-station weekly rainfall kept up to date while daily readings arrive.
 
-A streaming aggregation keeps, per station and ISO week, the mergeable parts of the
-weekly figures (first and last date, row count, exact sum, maximum, rainy days) in
-the state store. Every micro-batch emits the station weeks it changed (update mode),
-and ``foreachBatch`` writes them into a table partitioned by ISO year, rewriting only
-the years touched. Rounded figures are derived from the stored parts when read, so the
-result equals the batch rollup over all rows that have arrived, however late.
+Every micro-batch is aggregated on its own into the mergeable parts of the weekly figures
+(first and last date, row count, exact sum, maximum, rainy days) and stored under its batch
+id. A batch repeated after a stop overwrites its own parts, so no reading is lost or counted
+twice. The parts are merged when read, so the result equals the batch rollup over all rows
+that have arrived, however late, and the stream keeps no state. ``compact_station_weeks``
+merges the stored parts now and then. A target belongs to one stream and its checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.functions.numeric import exact, rounded
 from hydroweek.jobs.raw_store import PRECIPITATION_SCHEMA
-from hydroweek.jobs.store import remove_own_folder
+from hydroweek.jobs.store import finish_publish, publish
 from hydroweek.operators.clean import with_iso_week
 from hydroweek.plans.models import stg_precipitation
 from hydroweek.session import new_work_dir
 
 KEYS = ("el_area", "station_id", "iso_year", "iso_week")
+MERGED = -1  # the batch id that compacted parts are stored under
 
 
 def station_week_parts(daily: DataFrame) -> DataFrame:
-    """Mergeable weekly parts of verified readings (works on streaming and static frames)."""
+    """Mergeable weekly parts of verified readings."""
     verified = stg_precipitation(daily).filter(F.col("is_verified"))
     return with_iso_week(verified, "observation_date").groupBy(*KEYS).agg(
         F.min("observation_date").alias("week_start_date"),
@@ -37,6 +37,18 @@ def station_week_parts(daily: DataFrame) -> DataFrame:
     )
 
 
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """One part per station week from the parts of many batches."""
+    return parts.groupBy(*KEYS).agg(
+        F.min("week_start_date").alias("week_start_date"),
+        F.max("week_end_date").alias("week_end_date"),
+        F.sum("days_with_data").alias("days_with_data"),
+        F.sum("sum_exact").cast("decimal(34,12)").alias("sum_exact"),
+        F.max("max_exact").alias("max_exact"),
+        F.sum("rainy_days").alias("rainy_days"),
+    )
+
+
 def finish_station_weeks(parts: DataFrame) -> DataFrame:
     """The station weekly figures from stored parts, rounded half away from zero."""
     return parts.select(
@@ -48,43 +60,46 @@ def finish_station_weeks(parts: DataFrame) -> DataFrame:
     )
 
 
-def merge_station_weeks(target: str):
-    """A ``foreachBatch`` function upserting changed station weeks into ``target``."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        work = new_work_dir(spark, f"station-weeks-{batch_id}")
-        batch.write.parquet(work)
-        changed = spark.read.parquet(work)
-        # One entry per ISO year touched by the batch: bounded by the years of data.
-        years = [r[0] for r in changed.select("iso_year").distinct().collect()]
-        if years:
-            try:
-                current = spark.read.parquet(target).filter(F.col("iso_year").isin(years))
-                rows = current.join(changed.select(*KEYS), list(KEYS), "left_anti").unionByName(changed)
-            except AnalysisException:  # first batch: no table yet
-                rows = changed
-            staging = new_work_dir(spark, f"station-weeks-stage-{batch_id}")
-            rows.write.partitionBy("iso_year").parquet(staging)
-            (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("iso_year").parquet(target))
-            remove_own_folder(spark, staging)
-        remove_own_folder(spark, work)
-
-    return merge
+def _replace_parts(spark: SparkSession, target: str, staging: str, months: list[str] | None = None) -> None:
+    spark.read.parquet(staging).write.mode("overwrite").partitionBy("batch_id").parquet(target)
+
+
+def store_parts(target: str):
+    """A ``foreachBatch`` function storing the weekly parts of one batch under its id."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (station_week_parts(batch).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(target))
+
+    return store
+
+
+def compact_station_weeks(spark: SparkSession, target: str) -> None:
+    """Merge the stored parts of all batches but the newest, which a restart may repeat.
+
+    Run it while the stream is stopped.
+    """
+    finish_publish(spark, target, _replace_parts)
+    parts = spark.read.parquet(target)
+    newest = F.col("batch_id") == parts.agg(F.max("batch_id")).scalar()
+    merged = merge_parts(parts.filter(~newest)).withColumn("batch_id", F.lit(MERGED))
+    staging = new_work_dir(spark, "station-weeks")
+    merged.unionByName(parts.filter(newest)).write.parquet(staging)
+    publish(spark, target, staging, _replace_parts)
 
 
 def run_station_weekly_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed daily-reading file not yet seen, then return the current station weeks."""
+    finish_publish(spark, target, _replace_parts)
     reader = spark.readStream.schema(PRECIPITATION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parts = station_week_parts(reader.parquet(landing))
-    query = (parts.writeStream.outputMode("update")
-             .foreachBatch(merge_station_weeks(target))
+    query = (reader.parquet(landing).writeStream
+             .foreachBatch(store_parts(target))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return finish_station_weeks(spark.read.parquet(target))
+    return finish_station_weeks(merge_parts(spark.read.parquet(target)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from hydroweek.jobs import backfill as B
 from hydroweek.jobs import precipitation as P
 from hydroweek.jobs import reservoir as RV
+from hydroweek.jobs import raw_store, store
 from hydroweek.jobs.raw_store import read_raw_precipitation, write_raw_precipitation
 from hydroweek.plans.models import station_weekly_precipitation, stg_precipitation
-from hydroweek.streaming.precipitation_load import apply_responses
-from hydroweek.streaming.station_weekly import run_station_weekly_stream
+from hydroweek.streaming.precipitation_load import apply_responses, run_precipitation_stream
+from hydroweek.streaming.station_weekly import compact_station_weeks, run_station_weekly_stream, store_parts
 
 D = dt.date
 T0 = dt.datetime(2024, 1, 1)
@@ -191,7 +193,12 @@ def test_station_weekly_stream_restarts_and_matches_batch(spark, tmp_path):
     spark.createDataFrame(late, RAW).coalesce(1).write.mode("append").parquet(landing)
     got = run_station_weekly_stream(spark, landing, target, ckpt)
     want = station_weekly_precipitation(stg_precipitation(spark.createDataFrame(rows + late, RAW)))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    expected = sorted(map(tuple, want.select(*got.columns).collect()))
+    assert sorted(map(tuple, got.collect())) == expected
+    # The newest batch may be repeated after a stop, also when its elders were merged.
+    compact_station_weeks(spark, target)
+    store_parts(target)(spark.createDataFrame(late, RAW), 1)
+    assert sorted(map(tuple, run_station_weekly_stream(spark, landing, target, ckpt).collect())) == expected
 
 
 def test_csv_export_quotes_and_leaves_nulls_empty(spark, tmp_path):
@@ -229,3 +236,84 @@ def test_load_time_text_is_utc_whatever_the_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert stamped == int(dt.datetime(2024, 3, 3, 6, tzinfo=dt.timezone.utc).timestamp())
+
+
+def _stopped(target):
+    """A publish that stops after the old table is gone and before the new one is written."""
+    def publisher(spark, path, staging, months=None):
+        shutil.rmtree(target)
+        raise RuntimeError("stopped")
+    return publisher
+
+
+def test_interrupted_merge_keeps_the_history(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "reservoir_stats")
+    row = (2024, 1, 0.5, 1.0, 0.5, None, None)
+    old = spark.createDataFrame([("2024-01-01", "EL", 1, *row, "x", T0)], FEED)
+    new = spark.createDataFrame([("2024-01-08", "EL", 1, *row, "x", T0)], FEED)
+    RV.upsert_reservoir_stats(spark, target, old)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "replace_table", _stopped(target))
+        with pytest.raises(RuntimeError, match="stopped"):
+            RV.upsert_reservoir_stats(spark, target, new)
+    assert [r.dato_id for r in RV.upsert_reservoir_stats(spark, target, new).orderBy("dato_id").collect()] == [
+        "2024-01-01", "2024-01-08"]
+
+
+def test_interrupted_range_reload_is_finished_by_the_next_load(spark, tmp_path, monkeypatch):
+    target = _base(spark, tmp_path)
+    before = _table(spark, target)
+    rows = spark.createDataFrame([("SN1", "One", "NO1", D(2024, 3, 1), 9.0, 0, T0)], RAW)
+    month = f"{target}/obs_month=2024-03"
+    with monkeypatch.context() as patch:
+        patch.setattr(raw_store, "publish_months", _stopped(month))
+        with pytest.raises(RuntimeError, match="stopped"):
+            raw_store.replace_range(spark, target, rows, D(2024, 3, 1), D(2024, 3, 2))
+    raw_store.create_raw_precipitation(spark, target)
+    assert _table(spark, target) == sorted([r for r in before if r[1] < D(2024, 3, 1)] + [("SN1", D(2024, 3, 1), 9.0)])
+
+
+def test_backfill_loads_a_revised_response_and_then_writes_nothing(spark, tmp_path):
+    target = _base(spark, tmp_path)
+    args = ("2023-01-01", "2024-01-01", ["NO1"])
+
+    def answer(request, value):
+        return (request, "SN1", D(2023, 1, 1), D(2024, 1, 1), dt.datetime(2024, 1, request), 200,
+                _body([("SN1", "2023-05-01", value)]))
+
+    for answers, value in (([answer(1, 1.0)], 1.0), ([answer(1, 1.0), answer(2, 9.0)], 9.0)):
+        responses = spark.createDataFrame(answers, RESP)
+        assert B.backfill_precipitation(spark, target, responses, _registry(spark), *args).rows_written == 1
+        assert ("SN1", D(2023, 5, 1), value) in _table(spark, target)
+    files = set((tmp_path / "precipitation_daily").rglob("*.parquet"))
+    assert B.backfill_precipitation(spark, target, responses, _registry(spark), *args).rows_written == 1
+    assert set((tmp_path / "precipitation_daily").rglob("*.parquet")) == files
+
+
+def test_response_stream_restarts_and_repeats_no_batch(spark, tmp_path):
+    target, registry = _base(spark, tmp_path), str(tmp_path / "registry")
+    _registry(spark).write.parquet(registry)
+    landing, checkpoint, progress = (str(tmp_path / name) for name in ("landing", "checkpoint", "progress"))
+
+    def land(request, value):
+        # The answer also holds a station that was not requested, whose rows are added.
+        rows = spark.createDataFrame([(request, "SN1", D(2024, 2, 27), D(2024, 2, 28), dt.datetime(2024, 3, request), 200,
+                                       _body([("SN1", "2024-02-27", value), ("SN2", "2024-02-27", value)]))], RESP)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        return rows
+
+    land(1, 5.0)
+    run_precipitation_stream(spark, landing, registry, target, checkpoint, progress)
+    land(2, 6.0)
+    run_precipitation_stream(spark, landing, registry, target, checkpoint, progress)
+    after = _table(spark, target)
+    assert [r for r in after if r[1] == D(2024, 2, 27)] == [
+        ("SN1", D(2024, 2, 27), 6.0), ("SN2", D(2024, 2, 27), 5.0), ("SN2", D(2024, 2, 27), 6.0)]
+    # Drop the commit of the last batch: the restarted stream hands it out again.
+    for name in ("1", ".1.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+    run_precipitation_stream(spark, landing, registry, target, checkpoint, progress)
+    assert _table(spark, target) == after
+    # Another stream has its own batch numbers.
+    run_precipitation_stream(spark, landing, registry, target, str(tmp_path / "second"), progress)
+    assert len(_table(spark, target)) == len(after) + 2
