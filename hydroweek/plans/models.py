@@ -21,6 +21,7 @@ instance, so models that feed several others share one logical plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -240,6 +241,12 @@ class Models:
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Models":
         return cls(RawTables(spark, data_dir))
 
+    def for_areas(self, codes: Sequence[str]) -> "Models":
+        """The same models with the rainfall readings of these areas alone."""
+        narrowed = Models(self.raw)
+        narrowed.stg_precipitation = self.stg_precipitation.filter(F.col("el_area").isin(list(codes)))
+        return narrowed
+
     @cached_property
     def areas_elspot(self) -> DataFrame:
         return unnest_area_document(self.raw.power_areas, "elspot")

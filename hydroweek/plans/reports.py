@@ -255,6 +255,18 @@ def _models(spark: SparkSession, data_dir: str) -> Models:
     return Models.from_dir(spark, data_dir)
 
 
+def _rain_of(models: Models, area: str | None) -> tuple[Models, Column]:
+    """Models that read the rainfall of one area alone, and its name.
+
+    Names are joined last, so a filter on them would not reach the readings; the few areas are
+    looked up first.
+    """
+    areas = models.stg_areas.select("el_area", "area_name").filter(F.col("el_area").isNotNull()).distinct().collect()
+    if area is None and areas:
+        area = min(areas, key=lambda row: row.el_area).area_name
+    return models.for_areas([row.el_area for row in areas if row.area_name == area]), F.lit(area).cast("string")
+
+
 def run_latest_reservoir(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_reservoir(_models(spark, data_dir).rpt_reservoir_trends)
 
@@ -264,8 +276,8 @@ def run_latest_precip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_combined_data(spark: SparkSession, data_dir: str, area: str | None = None) -> DataFrame:
-    m = _models(spark, data_dir)
-    return combined_data(m.rpt_reservoir_trends, m.rpt_precipitation_trends, _area(area, m.dim_el_area))
+    m, name = _rain_of(_models(spark, data_dir), area)
+    return combined_data(m.rpt_reservoir_trends, m.rpt_precipitation_trends, name)
 
 
 def run_fill_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +317,10 @@ def _sliced(report, mart: str):
     def run(spark: SparkSession, data_dir: str, area: str | None = None, from_year: int | None = None,
             to_year: int | None = None) -> DataFrame:
         m = _models(spark, data_dir)
-        return report(m.model(mart), _area(area, m.dim_el_area), from_year, to_year)
+        if mart == "rpt_reservoir_trends":
+            return report(m.model(mart), _area(area, m.dim_el_area), from_year, to_year)
+        m, name = _rain_of(m, area)
+        return report(m.model(mart), name, from_year, to_year)
     run.__name__ = f"run_{report.__name__}"
     run.__doc__ = f"{report.__name__} over the {mart} of a data folder (see the report function)."
     return run

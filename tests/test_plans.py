@@ -51,3 +51,11 @@ def test_year_slice_reaches_the_stored_mart_scan(spark, sf001, tmp_path):
 def test_top_k_is_a_bounded_sort(spark, sf001):
     plan = _plan(reports.run_top_reservoir_changes(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_area_reaches_the_rainfall_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    name = Models.from_dir(spark, sf001).stg_areas.filter("el_area = 'NO3'").first().area_name
+    plan = _plan(reports.run_precip_kpis(spark, sf001, name))
+    assert "EqualTo(el_area,NO3)" in plan or "In(el_area, [NO3])" in plan
+    assert reports.run_precip_kpis(spark, sf001, "no such area").collect()[0].total_mm is None
