@@ -29,6 +29,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A pattern that matches the table alone: a file stream takes a single file only by a pattern."""
+    return f"{root.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table of a data folder."""
     return spark.read.parquet(table_path(root, name))

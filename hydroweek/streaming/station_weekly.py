@@ -19,7 +19,7 @@ from hydroweek.jobs.store import finish_publish, publish
 from hydroweek.operators.clean import with_iso_week
 from hydroweek.plans.models import stg_precipitation
 from hydroweek.session import new_work_dir
-from hydroweek.sources.tables import table_path
+from hydroweek.sources.tables import stream_path
 
 KEYS = ("el_area", "station_id", "iso_year", "iso_week")
 MERGED = -1  # the batch id that compacted parts are stored under
@@ -109,5 +109,5 @@ def run_station_weekly_stream(spark: SparkSession, landing: str, target: str, ch
 def run_stream_station_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the daily readings of a data folder into a new table of station weeks."""
     folder = new_work_dir(spark, "stream-station-weekly")
-    return run_station_weekly_stream(spark, table_path(data_dir, "precipitation_daily"), f"{folder}/parts",
+    return run_station_weekly_stream(spark, stream_path(data_dir, "precipitation_daily"), f"{folder}/parts",
                                      f"{folder}/checkpoint")

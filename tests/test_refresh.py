@@ -52,3 +52,26 @@ def test_checks_on_clean_data(spark, sf001):
     failed = {r.check_name for r in model_checks(Models.from_dir(spark, sf001)).filter("not passed").collect()}
     # Renamed stations appear once per name, so only the station uniqueness check fails.
     assert failed == {"unique_int_stations_station_id"}
+
+
+def test_daily_run_loads_yesterday_and_stops_at_a_failed_request(spark, sf001, tmp_path):
+    schema = ("request_id bigint, station_id string, period_start date, period_end date, fetched_at timestamp, "
+              "status int, body string")
+    day, store = dt.date(2026, 12, 30), str(tmp_path / "store")
+    station = RawTables(spark, sf001).station_registry.first().station_id
+    # A made-up answer of the observation service.
+    body = json.dumps({"data": [{"sourceId": f"{station}:0", "referenceTime": f"{day}T06:00:00.000Z", "observations": [
+        {"elementId": "sum(precipitation_amount P1D)", "value": 12.5, "qualityCode": 0}]}]})
+
+    def landed(status, name):
+        path = str(tmp_path / name)
+        spark.createDataFrame([(1, station, day, day + dt.timedelta(days=1), dt.datetime(2027, 1, 1), status, body)],
+                              schema).write.parquet(path)
+        return RawTables(spark, sf001, {"obs_responses": path})
+
+    statuses = daily_refresh(spark, store, landed(200, "ok"), "2026-12-31").collect()
+    assert {row.table_name for row in statuses} == set(MART_NAMES)
+    rows = spark.read.parquet(f"{store}/precipitation_daily.parquet").collect()
+    assert [(row.station_id, row.reference_time, row.precipitation_mm) for row in rows] == [(station, day, 12.5)]
+    with pytest.raises(LoadFailed):
+        daily_refresh(spark, store, landed(500, "failed"), "2026-12-31")
