@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
+from hydroweek.jobs.daily import daily_refresh
 from hydroweek.jobs.marts import mart_path, refresh_marts
+from hydroweek.jobs.precipitation import LoadFailed
 from hydroweek.plans import model_sql as S
 from hydroweek.plans.checks import model_checks
 from hydroweek.plans.models import MART_NAMES, Models
