@@ -1,12 +1,18 @@
-"""Audits of what was loaded: gaps in the rainfall of each station, and how load runs ended."""
+"""Audits of what was loaded: gaps in the rainfall of each station, what a backfill still lacks, and how
+load runs ended."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydroweek.operators.joins import lookup_station
 from hydroweek.plans.models import Models
+from hydroweek.sources.observations import outcome, with_decoded
+from hydroweek.sources.stations import plan_backfill
 from hydroweek.sources.tables import RawTables, read_table
 
 
@@ -25,6 +31,27 @@ def station_data_gaps(readings: DataFrame, registry: DataFrame) -> DataFrame:
         "station_id", "station_name", "el_area", "gap_start", "gap_end", "missing_days")
 
 
+def backfill_status(responses: DataFrame, registry: DataFrame, start: dt.date | str, end: dt.date | str,
+                    areas: Iterable[str] | None = None) -> DataFrame:
+    """One row per station and yearly chunk of a backfill: how its latest request ended, and why.
+
+    ``state`` is 'missing' where nothing was fetched. Only responses for exactly the chunk count.
+    """
+    chunk = ["station_id", "chunk_start", "chunk_end"]
+    inside = responses.filter((F.col("period_start") >= F.lit(str(start)).cast("date"))
+                              & (F.col("period_end") <= F.lit(str(end)).cast("date")))
+    answer = F.struct("fetched_at", "request_id", outcome().alias("state"), "status",
+                      F.col("doc")["error"]["reason"].alias("reason"))
+    answers = (with_decoded(inside)
+               .select("station_id", F.col("period_start").alias("chunk_start"), F.col("period_end").alias("chunk_end"),
+                       answer.alias("answer"))
+               .groupBy(*chunk).agg(F.max("answer").alias("latest"), F.count("*").alias("attempts")))
+    return plan_backfill(registry, start, end, areas).join(answers, chunk, "left").select(
+        "station_id", "el_area", "chunk_start", "chunk_end",
+        F.coalesce("latest.state", F.lit("missing")).alias("state"), "latest.status", "latest.reason",
+        F.coalesce("attempts", F.lit(0)).alias("attempts"))
+
+
 def load_audit(log: DataFrame) -> DataFrame:
     """One row per load run: its status, and the rows that its published parts wrote and replaced.
 
@@ -56,5 +83,11 @@ def run_station_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                              RawTables(spark, data_dir).station_registry)
 
 
+def run_backfill_status(spark: SparkSession, data_dir: str, start: dt.date | str = "2015-01-01",
+                        end: dt.date | str = "2027-01-01", areas: Iterable[str] | None = None) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return backfill_status(raw.obs_responses, raw.station_registry, start, end, areas)
+
+
 def run_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit(read_table(spark, data_dir, "load_log"))

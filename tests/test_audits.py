@@ -7,7 +7,7 @@ import datetime as dt
 from hydroweek.jobs.marts import run_dim_el_area
 from hydroweek.jobs.precipitation import load_precipitation
 from hydroweek.operators.rollup import counts_with_total
-from hydroweek.plans.audits import load_audit, station_data_gaps
+from hydroweek.plans.audits import backfill_status, load_audit, station_data_gaps
 from hydroweek.sources.observations import parse_observation_responses
 
 REGISTRY = "station_id string, station_name string, el_area string"
@@ -74,3 +74,20 @@ def test_a_stored_mart_stays_readable_after_another_run(spark, data_root):
     first = run_dim_el_area(spark, f"{data_root}/sf0.001")
     run_dim_el_area(spark, f"{data_root}/sf0.001")
     assert first.count() == 5
+
+
+def test_backfill_status_takes_the_latest_answer_for_exactly_the_chunk(spark):
+    def answer(number, station, start, end, status, body):
+        return number, station, dt.date(*start), dt.date(*end), dt.datetime(2024, 5, number), status, body
+
+    responses = spark.createDataFrame([
+        answer(1, "SN1", (2022, 1, 1), (2023, 1, 1), 500, '{"error": {"reason": "busy"}}'),
+        answer(2, "SN1", (2022, 1, 1), (2023, 1, 1), 200, '{"data": []}'),
+        answer(3, "SN1", (2023, 1, 1), (2023, 2, 1), 200, '{"data": []}'),
+        answer(4, "SN2", (2022, 1, 1), (2023, 1, 1), 500, '{"error": {"reason": "busy"}}'),
+    ], RESPONSES)
+    registry = spark.createDataFrame([("SN1", "One", "NO1"), ("SN2", "Two", "NO2")], REGISTRY)
+    found = backfill_status(responses, registry, "2022-01-01", "2023-07-01").collect()
+    assert sorted((r.station_id, r.chunk_start.year, r.state, r.reason, r.attempts) for r in found) == [
+        ("SN1", 2022, "ok", None, 2), ("SN1", 2023, "missing", None, 0),
+        ("SN2", 2022, "failed", "busy", 1), ("SN2", 2023, "missing", None, 0)]
