@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hydroweek.jobs.store import finish_publish, path_exists, publish_staged, replace_table, store_table
-from hydroweek.sources.reservoir import BAND_KEY, RESERVOIR_COLUMNS, RESERVOIR_KEY, normalize_columns, unnest_area_document
+from hydroweek.functions.text import snake_case
+from hydroweek.session import new_work_dir
+from hydroweek.sources.reservoir import (
+    BAND_KEY, RESERVOIR_COLUMNS, RESERVOIR_KEY, normalize_columns, read_landed_feed, unnest_area_document,
+)
 
 
 class ConflictingDuplicatesError(ValueError):
@@ -88,3 +92,29 @@ def load_reservoir_feeds(spark: SparkSession, store: str, feed: DataFrame, lates
 
     counts = [(name, spark.read.parquet(path(name)).count()) for name in LOADED_TABLES]
     return spark.createDataFrame(counts, COUNT_SCHEMA)
+
+
+# The fields without which an object of a landed feed can't be loaded.
+LANDED_KEYS = {"reservoir_feed": RESERVOIR_KEY, "reservoir_latest_week": RESERVOIR_KEY, "reservoir_bands": BAND_KEY,
+               "power_areas": ()}
+
+
+def load_landed_feeds(spark: SparkSession, store: str, landing: str) -> DataFrame:
+    """Load the JSON documents that the four feeds left under ``landing`` into the tables of ``store``.
+
+    Objects without a key field are set aside as JSON. Returns a row per feed: their number
+    (``set_aside``) and the ``folder`` that holds them.
+    """
+    loaded, report = [], []
+    for feed, key in LANDED_KEYS.items():
+        rows = read_landed_feed(spark, landing, feed)
+        required = [name for name in rows.columns if snake_case(name) in key]
+        complete = F.lit(True)
+        for name in required:
+            complete = complete & F.col(name).isNotNull()
+        folder = new_work_dir(spark, f"set-aside-{feed}")
+        rows.filter(~complete).write.json(folder)
+        report.append((feed, spark.read.schema(rows.schema).json(folder).count(), folder))
+        loaded.append(rows.filter(complete))
+    load_reservoir_feeds(spark, store, *loaded)
+    return spark.createDataFrame(report, "feed string, set_aside long, folder string")

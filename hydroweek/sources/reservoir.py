@@ -23,6 +23,20 @@ RESERVOIR_COLUMNS = (
 RESERVOIR_KEY = ("dato_id", "omr_type", "omrnr")
 BAND_KEY = ("omr_type", "omrnr", "iso_uke")
 
+# Fields of the landed documents, as the API names them.
+_AREA_LIST = "array<struct<navn: string, navn_langt: string, beskrivelse: string, omr_type: string, omrnr: bigint>>"
+FEED_SCHEMAS = {
+    "reservoir_feed": """dato_Id string, omrType string, omrnr bigint, iso_aar bigint, iso_uke bigint,
+        fyllingsgrad double, kapasitet_TWh double, fylling_TWh double, fyllingsgrad_forrige_uke double,
+        endring_fyllingsgrad double, neste_Publiseringsdato string, fetched_at timestamp""",
+    "reservoir_latest_week": """dato_id string, omr_type string, omrnr bigint, iso_aar bigint, iso_uke bigint,
+        fyllingsgrad double, kapasitet_t_wh double, fylling_t_wh double, fyllingsgrad_forrige_uke double,
+        endring_fyllingsgrad double""",
+    "reservoir_bands": """omr_type string, omrnr bigint, iso_uke bigint, min_fyllingsgrad double,
+        max_fyllingsgrad double, median_fyllings_grad double""",
+    "power_areas": f"land {_AREA_LIST}, elspot {_AREA_LIST}, vassdrag {_AREA_LIST}, fetched_at timestamp",
+}
+
 
 class ColumnCollisionError(ValueError):
     """Two fields would get the same snake-case name."""
@@ -39,9 +53,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_feed_json(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read landed JSON feed documents (a list of records per file) and normalize names."""
-    return normalize_columns(spark.read.option("multiLine", multiline).json(path))
+def read_landed_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """The objects of a feed's landed JSON documents, a list of them or a single one per file.
+
+    The schema is fixed: absent fields are NULL and unknown ones are ignored. The fetch time
+    is the name of a document's folder, ``<feed>/fetched_at=<time>``, for feeds that have one.
+    """
+    return (spark.read.schema(FEED_SCHEMAS[feed]).option("multiLine", True).option("mode", "PERMISSIVE")
+            .json(f"{landing.rstrip('/')}/{feed}"))
 
 
 def latest_document(doc: DataFrame, time_col: str = "fetched_at") -> DataFrame:

@@ -13,6 +13,7 @@ from hydroweek.jobs import backfill as B
 from hydroweek.jobs import precipitation as P
 from hydroweek.jobs import reservoir as RV
 from hydroweek.jobs import raw_store, store
+from hydroweek.jobs.catch_up import catch_up_daily_loads
 from hydroweek.jobs.raw_store import read_raw_precipitation, write_raw_precipitation
 from hydroweek.plans.models import station_weekly_precipitation, stg_precipitation
 from hydroweek.streaming.precipitation_load import apply_responses, run_precipitation_stream
@@ -317,3 +318,44 @@ def test_response_stream_restarts_and_repeats_no_batch(spark, tmp_path):
     # Another stream has its own batch numbers.
     run_precipitation_stream(spark, landing, registry, target, str(tmp_path / "second"), progress)
     assert len(_table(spark, target)) == len(after) + 2
+
+
+def test_catching_up_loads_each_day_on_its_own(spark, tmp_path):
+    target = _base(spark, tmp_path)
+    fetched = dt.datetime(2024, 3, 5)
+    responses = spark.createDataFrame([
+        # The reading of the 29th belongs to a day that failed.
+        (1, "SN1", D(2024, 2, 28), D(2024, 2, 29), fetched, 200,
+         _body([("SN1", "2024-02-28", 7.0), ("SN1", "2024-02-29", 9.0)])),
+        (2, "SN1", D(2024, 2, 29), D(2024, 3, 1), fetched, 200, _body([("SN1", "2024-02-29", 8.0)])),
+        (3, "SN2", D(2024, 2, 29), D(2024, 3, 1), fetched, 500, "busy"),
+        (4, "SN2", D(2024, 3, 1), D(2024, 3, 2), fetched, 404, '{"error": {"reason": "Not found"}}'),
+        (5, "SN2", D(2024, 2, 1), D(2024, 3, 1), fetched, 500, "not a daily request"),
+    ], RESP)
+    for replaced in (3, 1):
+        found = catch_up_daily_loads(spark, target, responses, _registry(spark), "2024-02-27", "2024-03-01")
+        assert [tuple(row)[1:] for row in found.days.orderBy("load_date").collect()] == [
+            ("missing", 0, 0, 0), ("loaded", 0, 1, replaced), ("failed", 1, 0, 0), ("empty", 0, 0, 0)]
+        assert [row.station_id for row in found.failures.collect()] == ["SN2"]
+        assert _table(spark, target) == [("SN1", D(2024, 2, 27), 1.0), ("SN1", D(2024, 2, 28), 7.0),
+                                         ("SN1", D(2024, 2, 29), 1.0), ("SN1", D(2024, 3, 1), 4.0)]
+
+
+def test_landed_documents_are_loaded_by_fixed_schemas(spark, tmp_path):
+    def land(name, document):
+        (tmp_path / "landing" / name).mkdir(parents=True)
+        (tmp_path / "landing" / name / "document.json").write_text(json.dumps(document, indent=1))
+
+    level = {"dato_Id": "2024-01-01", "omrType": "EL", "omrnr": 1, "fyllingsgrad": 0.1 + 0.2, "new_field": [1]}
+    land("reservoir_feed/fetched_at=2024-01-02 00%3A00%3A00", [level, {"omrType": "EL", "omrnr": 1}])
+    land("reservoir_feed/fetched_at=2024-01-03 00%3A00%3A00", [level | {"fyllingsgrad": 0.7}])
+    land("reservoir_latest_week", [{"dato_id": "2024-01-01", "omr_type": "EL", "omrnr": 1}])
+    land("reservoir_bands", [{"omr_type": "EL", "omrnr": 1, "iso_uke": 1}, {"omr_type": "EL", "omrnr": 1}])
+    land("power_areas/fetched_at=2024-01-02 00%3A00%3A00", {"elspot": [{"navn": "NO1", "omrnr": 1}]})
+    for _ in range(2):
+        report = RV.load_landed_feeds(spark, str(tmp_path / "store"), str(tmp_path / "landing"))
+        assert {row.feed: row.set_aside for row in report.collect()} == {
+            "reservoir_feed": 1, "reservoir_latest_week": 0, "reservoir_bands": 1, "power_areas": 0}
+        rows = spark.read.parquet(str(tmp_path / "store" / "reservoir_stats.parquet")).collect()
+        assert [(r.dato_id, r.omrnr, r.fyllingsgrad, r.iso_aar) for r in rows] == [("2024-01-01", 1, 0.7, None)]
+        assert spark.read.parquet(str(tmp_path / "store" / "areas__elspot.parquet")).first().navn == "NO1"
