@@ -20,33 +20,52 @@ from hydroweek.llm.simhash import near_duplicates
 from hydroweek.sources.tables import read_table
 
 
-def others(docs: DataFrame) -> list[str]:
-    return [name for name in docs.columns if name != "doc_id"]
+def numbered(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The documents with all columns but ``doc_id`` and ``text`` named by number, and those names.
+
+    So no column of the documents can clash with one that an operator adds.
+    """
+    names = [name if name in ("doc_id", "text") else f"column_{i}" for i, name in enumerate(docs.columns)]
+    return docs.toDF(*names), [name for name in names if name != "doc_id"]
+
+
+def renamed_as(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``found``, whose columns are those of ``numbered(docs)`` and more, as a table like ``docs``."""
+    return found.select(numbered(docs)[0].columns).toDF(*docs.columns)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a recognisable language and names the language of those without one."""
-    found = predict_languages(docs, learn_languages(docs), others(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    rows, others = numbered(docs)
+    lang = rows.columns[docs.columns.index("lang")]
+    found = predict_languages(rows, learn_languages(docs), others).filter(F.col("lang_pred") != UNKNOWN)
+    return renamed_as(docs, found.withColumn(lang, F.coalesce(lang, "lang_pred")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Rows that share an id count as one document: they stay or go together.
+    """
+    rows, _ = numbered(docs)
     first = (near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
              .select(F.col("doc_id").alias("first")).distinct())
-    return docs.join(first.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    return renamed_as(docs, rows.join(first.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("first")),
+                                      "left_semi"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    hits = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), carry=others(docs))
-    return hits.filter(F.size("hits") == 0).select(docs.columns)
+    rows, others = numbered(docs)
+    hits = benchmark_hits(rows, read_table(spark, data_dir, "benchmark"), carry=others)
+    return renamed_as(docs, hits.filter(F.size("hits") == 0))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces secrets in the texts by a mark."""
-    found = scan_secrets(docs, carry=others(docs)).withColumn("text", F.col("redacted"))
-    return found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows, others = numbered(docs)
+    found = scan_secrets(rows, carry=others).withColumn("text", F.col("redacted"))
+    return renamed_as(docs, found).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
