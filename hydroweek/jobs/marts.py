@@ -1,8 +1,8 @@
 """Storing the marts, the full mart refresh and the report extracts.
 
 A refresh builds staging and intermediate models as views (lazy DataFrames, also
-registered as temporary views under their names), runs the model checks, and stores
-each mart whose upstream checks passed. Marts downstream of a stored mart read the
+registered as temporary views under their names), checks them, and stores each mart
+whose upstream checks passed. A stored mart is checked before others build on it. Marts downstream of a stored mart read the
 stored table, so each mart is computed once. The weekly rainfall panel feeds two
 marts and is checkpointed to the shared folder instead of being recomputed.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from hydroweek.jobs.store import store_table
 from hydroweek.plans import models as M
 from hydroweek.plans import reports as R
-from hydroweek.plans.checks import MART_UPSTREAM, model_checks
+from hydroweek.plans.checks import MART_UPSTREAM, MODEL_CHECKS, model_checks
 from hydroweek.plans.models import MART_NAMES, Models
 from hydroweek.session import default_extract_dir, default_mart_dir
 
@@ -66,23 +66,35 @@ def run_rpt_biggest_changes(spark: SparkSession, data_dir: str, mart_dir: str |
     return _store_mart(spark, data_dir, "rpt_biggest_changes", mart_dir)
 
 
-def refresh_marts(models: Models, mart_dir: str) -> DataFrame:
+def name_table(spark: SparkSession, table: str, path: str) -> None:
+    """Make the files at ``path`` readable as a catalogue table, or show their new content in it."""
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=path, source="parquet")
+    spark.catalog.refreshTable(table)
+
+
+def refresh_marts(models: Models, mart_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild every model, run the checks and store the marts whose upstream checks passed.
 
     Returns one row per mart: table_name, status ('success' or 'skipped') and row_count
-    (NULL when skipped; a skipped mart keeps its previous content).
+    (NULL when skipped; a skipped mart keeps its previous content). With ``database``, the
+    marts are also tables of that catalogue database, which must exist.
     """
     spark = models.raw.spark
     # The weekly rainfall panel and the area dimension feed several checks and marts:
     # compute each once and cut its lineage in the shared checkpoint folder.
     weekly = models.int_precipitation_weekly.checkpoint(eager=True)
     dims = models.int_dimensions.checkpoint(eager=True)
-    shared = {"int_precipitation_weekly": weekly, "int_dimensions": dims, "dim_el_area": dims}
+    shared = {"int_precipitation_weekly": weekly, "int_dimensions": dims}
     for name in VIEW_MODELS:
         shared.get(name, models.model(name)).createOrReplaceTempView(name)
 
-    # The check results are 19 rows; bringing them to the Spark driver decides which marts to write.
-    failed_models = {r["model"] for r in model_checks(models, shared).filter(~F.col("passed")).collect()}
+    def failed_of(names: set[str], frames: dict[str, DataFrame]) -> set[str]:
+        """The models with a failed check: a few rows that decide which marts to write."""
+        return {r["model"] for r in model_checks(models, frames, names).filter(~F.col("passed")).collect()}
+
+    checked_marts = {c.model for c in MODEL_CHECKS}.intersection(MART_NAMES)
+    failed_models = failed_of({c.model for c in MODEL_CHECKS} - checked_marts, shared)
 
     stored: dict[str, DataFrame] = {}
     results: list[tuple[str, str, int | None]] = []
@@ -107,6 +119,10 @@ def refresh_marts(models: Models, mart_dir: str) -> DataFrame:
             continue
         table = store_table(build(name), mart_path(mart_dir, name))
         stored[name] = table
+        if name in checked_marts:
+            failed_models |= failed_of({name}, stored)
+        if database:
+            name_table(spark, f"{database}.{name}", mart_path(mart_dir, name))
         results.append((name, "success", table.count()))
     return spark.createDataFrame(results, REFRESH_SCHEMA)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hydroweek.functions.areas import AREA_CODES
@@ -43,12 +45,16 @@ MART_UPSTREAM: dict[str, tuple[str, ...]] = {
 }
 
 
-def model_checks(models: Models, overrides: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Run all model checks; ``overrides`` replaces models by name (for stored marts)."""
+def model_checks(models: Models, overrides: dict[str, DataFrame] | None = None,
+                 only: Collection[str] | None = None) -> DataFrame:
+    """Run all model checks, or those of the models named in ``only``.
+
+    ``overrides`` replaces models by name (for stored marts).
+    """
     overrides = overrides or {}
-    frames = {c.model: overrides[c.model] if c.model in overrides else models.model(c.model)
-              for c in MODEL_CHECKS}
-    return run_checks(frames, MODEL_CHECKS).select(
+    checks = [c for c in MODEL_CHECKS if only is None or c.model in only]
+    frames = {c.model: overrides[c.model] if c.model in overrides else models.model(c.model) for c in checks}
+    return run_checks(frames, checks).select(
         "check_name", "check_type", "model", "column_name", "failures", "passed")
 
 

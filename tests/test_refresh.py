@@ -12,7 +12,8 @@ from hydroweek.jobs.daily import daily_refresh
 from hydroweek.jobs.marts import mart_path, refresh_marts
 from hydroweek.jobs.precipitation import LoadFailed
 from hydroweek.plans import model_sql as S
-from hydroweek.plans.checks import model_checks
+from hydroweek.operators.quality import ACCEPTED_VALUES, Check
+from hydroweek.plans.checks import MODEL_CHECKS, model_checks
 from hydroweek.plans.models import MART_NAMES, Models
 from hydroweek.sources.tables import RawTables
 from tests.helpers import duck, rows_of_spark, rows_of_sql
@@ -29,14 +30,16 @@ MART_SQL = {
 def test_refresh_stores_every_mart_and_is_repeatable(spark, sf001, tmp_path):
     marts = str(tmp_path / "marts")
     con = duck(sf001)
+    spark.sql("CREATE DATABASE IF NOT EXISTS refreshed")
     for _ in range(2):
         status = {r.table_name: (r.status, r.row_count) for r in
-                  refresh_marts(Models.from_dir(spark, sf001), marts).collect()}
+                  refresh_marts(Models.from_dir(spark, sf001), marts, "refreshed").collect()}
         assert set(status) == set(MART_NAMES)
         for name in MART_NAMES:
             stored = spark.read.parquet(mart_path(marts, name))
             assert status[name] == ("success", stored.count())
             assert rows_of_spark(stored) == rows_of_sql(con, MART_SQL[name]), name
+            assert spark.table(f"refreshed.{name}").count() == stored.count()
 
 
 def test_failed_check_skips_downstream_marts(spark, data_root, tmp_path):
@@ -54,6 +57,14 @@ def test_failed_check_skips_downstream_marts(spark, data_root, tmp_path):
                       "rpt_biggest_changes": "skipped"}
 
 
+def test_failed_check_of_a_stored_mart_skips_those_that_read_it(spark, data_root, tmp_path, monkeypatch):
+    check = Check(ACCEPTED_VALUES, "dim_el_area", "el_area", ("NO1",))
+    monkeypatch.setattr("hydroweek.plans.checks.MODEL_CHECKS", (*MODEL_CHECKS, check))
+    models = Models.from_dir(spark, f"{data_root}/sf0.001")
+    status = {r.table_name: r.status for r in refresh_marts(models, str(tmp_path / "marts")).collect()}
+    assert {name for name in status if status[name] == "success"} == {"dim_el_area", "fct_reservoir_weekly"}
+
+
 def test_checks_on_clean_data(spark, sf001):
     failed = {r.check_name for r in model_checks(Models.from_dir(spark, sf001)).filter("not passed").collect()}
     # Renamed stations appear once per name, so only the station uniqueness check fails.
