@@ -28,10 +28,32 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
+# Words that come before a name, not a type after it, and words that begin a block, not a declaration.
+MODIFIERS = frozenset("auto char const def export final let local my mut private public readonly return set static String "
+                      "val var".split())
+BLOCKS = frozenset("default do else finally try".split())
+
 # name = value, name: value, name := value, "name" => value; a value is made of literals and
-# names joined by +.
+# names joined by +. Two words before = are a type and a name, or in Go a name and its type.
 NAME = r"[A-Za-z_$][\w$.-]*"
-TARGET = re.compile(rf"""(?<![\w$.-])({NAME})["'\]]*[ \t]*(?::=|=>|[:=](?![:=]))[ \t]*""", re.ASCII)
+CAPITALISED = r"[A-Z](?=\w*[a-z])\w*+"
+GO_TYPE = rf"(?:\*|\[\d*\]|map\[[^\]\n]*\])*(?:(?P<basic>string|byte|rune|any|error)\b|(?:\w++\.)?{CAPITALISED})"
+TARGET = re.compile(rf"""(?<![\w$.-])(?P<go>(?<=var[ \t])|(?<=const[ \t])(?=[a-z]))?(?P<name>{NAME})"""
+                    rf"""(?:["'\]]*(?:\?(?=:))?[ \t]*(?::=|=>|[:=](?![:=]))|[ \t]+(?P<type>{GO_TYPE})[ \t]*=(?![:=>]))"""
+                    r"[ \t]*", re.ASCII)
+
+# What follows "name:" in a declaration with a type: well-known types or capitalised ones, then =.
+# Without a space before =, a capitalised word may as well be a value that ends in =.
+BASIC = (r"(?:str|string|bytes?|bytearray|char|any|object|unknown|undefined|null|int|float|bool|boolean|number|list|dict|"
+         r"tuple|set|[iu](?:8|16|32|64|128|size))(?![\w$-])")
+ARGUMENTS = r"[\[<(][^\[\]<>()\n]*+[\])>]"
+for _ in range(3):
+    ARGUMENTS = rf"[\[<(](?:[^\[\]<>()\n]++|{ARGUMENTS})*+[\])>]"
+PATH = r"(?:&(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?(?:(?!self\b|this\b)\w++(?:\.|::))*+"
+PART = rf"""["']?{PATH}(?:{BASIC}|{CAPITALISED})(?:{ARGUMENTS})*+[?"']*"""
+MORE = rf"(?:[ \t]*[|&][ \t]*{PART})*+"
+TYPED = re.compile(rf"""(?:["']?{PATH}{BASIC}(?:{ARGUMENTS})*+[?"']*{MORE}[ \t]*|{PART}{MORE}[ \t]+)=(?![=>])[ \t]*(?=\S)""",
+                   re.ASCII)
 OPERAND = re.compile(rf"""(?P<quote>["'`])(?P<literal>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)"""
                      rf"""|(?P<name>{NAME})(?![\w$("'])|(?P<bare>[^\s"'`,;(){{}}\[\]]+)""", re.ASCII)
 PLUS = re.compile(r"[ \t]*\+[ \t]*")
@@ -70,8 +92,24 @@ def assigned_secrets(text: str, threshold: float) -> list[tuple[str, int, int]]:
         return []
     constants: dict[str, list[tuple[int, int]]] = {}
     found = set()
+    label, value = "", 0  # the last target and where its value begins
     for target in TARGET.finditer(text):
-        name, at, spans = target[1], target.end(), []
+        if target.start() < value:  # within a type
+            continue
+        name, at, spans = target["name"], target.end(), []
+        words = name
+        if target["type"]:
+            if target["go"] is not None or target["basic"]:
+                words = f"{name} {target['type']}"
+            if name in MODIFIERS or words == name:
+                name = words = target["type"]
+        elif text[target.end("name"):at].strip(" \t?") == ":" and name not in BLOCKS:
+            if typed := TYPED.match(text, at):
+                words, at = text[target.start():typed.end()], typed.end()
+        # In "a: b = value", b is a type of any name or a variable: the value counts for both.
+        if target.start() == value:
+            words = f"{label} {words}"
+        label, value = name, at
         while operand := OPERAND.match(text, at):
             if operand["literal"] is not None:
                 spans.append(operand.span("literal"))
@@ -85,7 +123,7 @@ def assigned_secrets(text: str, threshold: float) -> list[tuple[str, int, int]]:
             at = more.end()
         spans = list(dict.fromkeys(spans))
         constants[name] = spans
-        weight = name_weight(name)
+        weight = name_weight(words)
         if weight and weight * literal_weight("".join(text[a:b] for a, b in spans)) >= threshold:
             found.update(spans)
     return [("literal", a, b) for a, b in sorted(found) if a < b]

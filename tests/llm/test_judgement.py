@@ -67,6 +67,25 @@ def test_quality_counts(spark):
     ('colour = "blue-green-7"', []),
     ("é AKIA" + "A1" * 8 + " " + "0f" * 12, ["AKIA" + "A1" * 8, "0f" * 12]),
     ("", []),
+    ('db_password: str = "S3cretValue99"', ["S3cretValue99"]),
+    ('def f(user: str, db_pwd: Optional[dict[str, str]] = "S3cretValue99", mode:str="plain-text-1"):', ["S3cretValue99"]),
+    ('pwd: "str | None" = "S3cretValue99"', ["S3cretValue99"]),
+    ('private dbPwd?: string | undefined = "S3cretValue99";', ["S3cretValue99"]),
+    ('const dbPwd: Array<string> = "S3cretValue99";', ["S3cretValue99"]),
+    ('var dbPassword string = "S3cretValue99"', ["S3cretValue99"]),
+    ('var (\n\tdbPwd string = "S3cretValue99"\n)\nvar adminPwd auth.Text = "0therValue99"', ["S3cretValue99", "0therValue99"]),
+    ('let db_pwd: &str = "S3cretValue99";\nconst PWD: &\'static str = "0therValue99";', ["S3cretValue99", "0therValue99"]),
+    ('colour: str = "blue-green-7"\ndb_pwd: str = "S3cretValue99"\nother_pwd: str', ["S3cretValue99"]),
+    ('var colour string = "blue-green-7"\nvar dbPwd string = "S3cretValue99"', ["S3cretValue99"]),
+    ('part: str = "hunter-22Q"\ndb_pwd: str = part', ["hunter-22Q"]),
+    ('db_pwd: text_type = "S3cretValue99"', ["text_type", "S3cretValue99"]),
+    # No types: variables named like one, labels before an assignment, a value that ends in =.
+    ('const string = "hunter-22Q"; db_pwd = string', ["hunter-22Q"]),
+    ('String part = "hunter-22Q"; String dbPwd = part;', ["hunter-22Q"]),
+    ('const Part = "hunter-22Q"; const dbPwd = Part;', ["hunter-22Q"]),
+    ('else: Part = "hunter-22Q"\nif x: part = "hunter-33Q"\ndb_pwd = Part + part', ["hunter-22Q", "hunter-33Q"]),
+    ('note: Pwd = "S3cretValue99"', ["S3cretValue99"]),
+    ('"db_pwd: QWxhZGRpbjpv="', ["QWxhZGRpbjpv"]),
 ])
 def test_secrets(text, secrets):
     found = find_secrets(text)
