@@ -35,11 +35,15 @@ def renamed_as(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language and names the language of those without one."""
+    """Drops documents without a letter and names the language of those that have none named.
+
+    It stays null if no document tells its language, for then there is nothing to learn from.
+    """
     rows, others = numbered(docs)
     lang = rows.columns[docs.columns.index("lang")]
-    found = predict_languages(rows, learn_languages(docs), others).filter(F.col("lang_pred") != UNKNOWN)
-    return renamed_as(docs, found.withColumn(lang, F.coalesce(lang, "lang_pred")))
+    found = (predict_languages(rows, learn_languages(docs), others)
+             .filter((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")))
+    return renamed_as(docs, found.withColumn(lang, F.coalesce(lang, F.nullif("lang_pred", F.lit(UNKNOWN)))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hydroweek.llm.batches import stored
@@ -46,6 +47,12 @@ def test_every_stage_takes_effect(spark, folder):
     assert "hunter22x" not in redacted.text and redacted.n_chars == len(redacted.text) and redacted.secrets == 4
 
 
+def test_documents_without_any_language_are_kept(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, docs, folder).collect()
+    assert {(row.doc_id, row.lang) for row in kept} == {(i, None) for i in (*range(20), 100, 101)}
+
+
 def test_run_gives_token_ids_that_decode_to_the_kept_texts(spark, folder):
     found = {row.doc_id: row for row in corpus_pipeline.run(spark, folder).collect()}
     assert set(found) == set(range(1, 20)) | {101}
