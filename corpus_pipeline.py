@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hydroweek.llm.batches import stored
 from hydroweek.llm.byte_bpe import encode_documents, read_ranks
-from hydroweek.llm.decontamination import benchmark_hits
+from hydroweek.llm.decontamination import remove_benchmark
 from hydroweek.llm.languages import UNKNOWN, learn_languages, predict_languages
 from hydroweek.llm.secrets import scan_secrets
 from hydroweek.llm.simhash import near_duplicates
@@ -34,6 +34,11 @@ def renamed_as(docs: DataFrame, found: DataFrame) -> DataFrame:
     return found.select(numbered(docs)[0].columns).toDF(*docs.columns)
 
 
+def with_sizes(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``renamed_as(docs, found)`` with the numbers of characters of changed texts."""
+    return renamed_as(docs, found).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter and names the language of those that have none named.
 
@@ -59,17 +64,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
+    """Drops documents that hold a passage of the benchmark and cuts its short items out of the others."""
     rows, others = numbered(docs)
-    hits = benchmark_hits(rows, read_table(spark, data_dir, "benchmark"), carry=others)
-    return renamed_as(docs, hits.filter(F.size("hits") == 0))
+    return with_sizes(docs, remove_benchmark(rows, read_table(spark, data_dir, "benchmark"), carry=others))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces secrets in the texts by a mark."""
     rows, others = numbered(docs)
-    found = scan_secrets(rows, carry=others).withColumn("text", F.col("redacted"))
-    return renamed_as(docs, found).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return with_sizes(docs, scan_secrets(rows, carry=others).withColumn("text", F.col("redacted")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ word by word and report what was hit, so that the words or the documents can be
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -21,6 +22,8 @@ from hydroweek.sources.tables import read_table
 # Words are made of digits, letters and all characters beyond ASCII; what else ASCII has separates them.
 IS_WORD = [48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)]
 NORMALISED = bytes(b + 32 * (65 <= b <= 90) if word else 32 for b, word in enumerate(IS_WORD))
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+WINDOW = 10
 SENT_BYTES = 64 << 20
 
 SPANS = "array<struct<first:int,last:int>>"
@@ -110,7 +113,7 @@ def _sets(windows: DataFrame) -> Iterator[WindowSet]:
         yield WindowSet({tuple(bytes(row.window).split()): row.item_ids for row in part.toLocalIterator()})
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10, carry: Sequence[str] = ()) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the columns to ``carry``, ``n_words``, ``hits`` and ``item_ids`` of every document.
 
     ``hits`` are the stretches of words (positions from 0, last included) that lie in any
@@ -151,6 +154,37 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10, carry: Se
     return found.select("doc_id", *carry, "n_words", "hits", "item_ids")
 
 
+def without_words(text: str, hits: list[dict[str, int]]) -> str:
+    """The text without the words in ``hits``; what separates words stays."""
+    data, parts, done = text.encode(), [], 0
+    places = [word.span() for word in re.finditer(rb"[^ ]+", data.translate(NORMALISED))] if hits else []
+    for hit in hits:
+        for start, stop in places[hit["first"]:hit["last"] + 1]:
+            parts.append(data[done:start])
+            done = stop
+    return b"".join([*parts, data[done:]]).decode()
+
+
+def remove_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``carry`` and ``text`` of the documents without ``n`` words in a row of a benchmark item.
+
+    Items of fewer words also occur in clean documents, so just their words are cut out of the texts.
+    """
+    kept = ["doc_id", *(name for name in carry if name != "text"), "text"]
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
+    clean = benchmark_hits(docs, benchmark.filter(size >= n), n, kept[1:]).filter(F.size("hits") == 0).select(kept)
+    short = benchmark.filter((size > 0) & (size < n))
+    if short.isEmpty():
+        return clean
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            texts = map(without_words, part.column("text").to_pylist(), part.column("hits").to_pylist())
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept[:-1]), pa.array(texts, pa.string())], kept)
+
+    return benchmark_hits(clean, short, n, kept[1:]).select(*kept, "hits").mapInArrow(cut, schema_of(clean, kept))
+
+
 def run_benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in benchmark passages, and of how many items."""
     hits = benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

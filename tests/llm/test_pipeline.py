@@ -53,6 +53,17 @@ def test_documents_without_any_language_are_kept(spark, folder):
     assert {(row.doc_id, row.lang) for row in kept} == {(i, None) for i in (*range(20), 100, 101)}
 
 
+def test_short_benchmark_items_are_cut_out_of_documents(spark, tmp_path):
+    words = [f"word{i}" for i in range(12)]
+    texts = ["Oh yes, é: TRUE or  false!", "true or not", " ".join(["so", *words[:10]]), " ".join(words[:9]), "yes"]
+    docs = spark.createDataFrame([(i, t, len(t), i) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int, hits int")
+    items = [("a", "Yes."), ("b", "true or false"), ("c", " ".join(words)), ("d", None), ("e", "?")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = sorted(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect())
+    want = {0: "Oh , é:    !", 1: texts[1], 3: texts[3], 4: ""}
+    assert [tuple(row) for row in kept] == [(i, t, len(t), i) for i, t in want.items()]
+
+
 def test_run_gives_token_ids_that_decode_to_the_kept_texts(spark, folder):
     found = {row.doc_id: row for row in corpus_pipeline.run(spark, folder).collect()}
     assert set(found) == set(range(1, 20)) | {101}
