@@ -323,7 +323,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = spans[:, done:]
 
 
-def repeated_spans(docs: DataFrame, batches: int = 2, length: int = LENGTH, suffix: int = SUFFIX,
+def repeated_spans(docs: DataFrame, batches: int = 4, length: int = LENGTH, suffix: int = SUFFIX,
                    crowd: int = CROWD) -> DataFrame:
     """``doc_id`` and ``spans`` (start and stop, in bytes) of what repeats earlier text.
 

@@ -68,6 +68,15 @@ def test_equal_levels_of_the_suffix_index_are_merged(spark):
     assert len(index.levels) < 4
 
 
+def test_removal_merges_levels_of_the_suffix_index(spark, monkeypatch):
+    stored, store = [], SuffixIndex._store
+    monkeypatch.setattr(SuffixIndex, "_store", lambda index, rows: stored.append(store(index, rows)) or stored[-1])
+    rows = made_up_texts(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: bytes(row.kept) for row in remove_repeats(docs).collect()} == brute_force_removal(rows, 100)
+    assert len(stored) > 4  # four batches and what was merged
+
+
 def groups_by_brute_force(rows, shingle_words, max_bits):
     marks = {doc_id: fingerprint(text or "", shingle_words) for doc_id, text in rows}
     group = {}
