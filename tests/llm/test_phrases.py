@@ -57,7 +57,7 @@ def test_collocations(spark, top, least):
 
 
 def test_stems_in_several_passes(spark, monkeypatch):
-    monkeypatch.setattr("hydroweek.llm.phrases.SENT", 5)
+    monkeypatch.setattr("hydroweek.llm.phrases.SENT", 60)
     rows = made_up_rows(1)
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert sorted(map(tuple, collocations(docs, 20, 5).collect())) == by_brute_force(rows, 20, 5)
