@@ -25,6 +25,7 @@ LONGEST = 4
 SCALE = 2_000_000
 UNKNOWN = "und"
 SENT = 4 << 20
+SLICE_BYTES = 1 << 20
 GRAMS = "lang string, phrase string, n long"
 # Characters that end a piece of text become line feeds, tabs become spaces, A-Z become small.
 CLEAN = bytes(10 if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
@@ -89,7 +90,7 @@ class Words:
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, budget=SLICE_BYTES):
         yield Words(part.column("text").to_pylist(), part.column("lang").to_pylist())
 
 
