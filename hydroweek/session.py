@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -36,6 +36,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/hydroweek/{label}-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read back, so that several steps share one computation."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def default_extract_dir(spark: SparkSession) -> str:
     """A fresh folder for a run that exports the report extracts and names none."""
     return f"{warehouse_dir(spark)}/hydroweek/extracts-{uuid.uuid4().hex}"

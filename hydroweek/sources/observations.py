@@ -1,7 +1,7 @@
 """Landed responses of the observation API: decode, triage and flatten.
 
 Each landed row holds one request (station and half-open period), its HTTP status and
-the JSON body. Bodies are decoded on the executors with ``from_json`` against a fixed
+the JSON body. Bodies are decoded on the executors with ``from_json`` against a fixed, strict
 schema; an undecodable body stays visible as a row that did not parse instead of
 being dropped, because a failed response must stop a load.
 """
@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from hydroweek.functions.text import before_first
 from hydroweek.operators.joins import lookup_station
+from hydroweek.session import staged
 from hydroweek.sources.tables import RawTables, read_table
 
 # The element holding daily rainfall sums.
@@ -23,48 +23,66 @@ OUTCOME_OK, OUTCOME_EMPTY, OUTCOME_FAILED = "ok", "empty", "failed"
 
 _CORRUPT = "_corrupt_record"
 
-OBSERVATION_SCHEMA = StructType([
-    StructField("@type", StringType()),
-    StructField("data", ArrayType(StructType([
-        StructField("sourceId", StringType()),
-        StructField("referenceTime", StringType()),
-        StructField("observations", ArrayType(StructType([
-            StructField("elementId", StringType()),
-            StructField("value", DoubleType()),
-            StructField("qualityCode", IntegerType()),
-        ]))),
-    ]))),
-    StructField("error", StructType([
-        StructField("reason", StringType()),
-        StructField("message", StringType()),
-    ])),
-    StructField(_CORRUPT, StringType()),
-])
+# The body is decoded as a field of an object, so that text after it shows: "whole" is then
+# lost. Text fields are variants, for a number or an object would decode as text.
+_LANDED_SCHEMA = f"""
+body struct<
+  `@type` variant,
+  data array<struct<
+    sourceId variant, referenceTime variant,
+    observations array<struct<elementId variant, value double, qualityCode int>>>>,
+  error struct<reason variant, message variant>>,
+whole boolean,
+{_CORRUPT} string"""
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
                  "allowNonNumericNumbers": "false"}
 
 
-def decode_body(body: Column | str) -> Column:
-    """The body decoded against the observation schema (unknown fields ignored)."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, OBSERVATION_SCHEMA, _JSON_OPTIONS)
+def _is_text(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
-def _fits_schema(doc: Column) -> Column:
-    """True when a decoded body is an object whose required fields are all present."""
-    entry_missing = F.exists(doc["data"], lambda d: (
-        d.isNull() | d["sourceId"].isNull() | d["referenceTime"].isNull() | d["observations"].isNull()
-        | F.exists(d["observations"], lambda o: o.isNull() | o["elementId"].isNull())))
-    return doc.isNotNull() & doc[_CORRUPT].isNull() & ~F.coalesce(entry_missing, F.lit(False))
+def _is_text_or_missing(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+
+
+def _fits_schema(landed: Column) -> Column:
+    """True when the body is one object whose fields have their types and none is missing."""
+    body = landed["body"]
+    entry_misfits = F.exists(body["data"], lambda d: (
+        d.isNull() | ~_is_text(d["sourceId"]) | ~_is_text(d["referenceTime"]) | d["observations"].isNull()
+        | F.exists(d["observations"], lambda o: o.isNull() | ~_is_text(o["elementId"]))))
+    return (body.isNotNull() & landed["whole"] & landed[_CORRUPT].isNull() & ~F.coalesce(entry_misfits, F.lit(False))
+            & _is_text_or_missing(body["@type"]) & _is_text_or_missing(body["error"]["reason"])
+            & _is_text_or_missing(body["error"]["message"]))
+
+
+def _plain(body: Column) -> Column:
+    """The decoded body with text instead of variants, as far as it is used."""
+
+    def text(of: Column, name: str) -> Column:
+        return of[name].cast("string").alias(name)
+
+    data = F.transform(body["data"], lambda d: F.struct(
+        text(d, "sourceId"), text(d, "referenceTime"),
+        F.transform(d["observations"], lambda o: F.struct(text(o, "elementId"), o["value"].alias("value"),
+                                                          o["qualityCode"].alias("qualityCode"))).alias("observations")))
+    error = F.when(body["error"].isNotNull(), F.struct(text(body["error"], "reason"), text(body["error"], "message")))
+    return F.struct(data.alias("data"), error.alias("error"))
 
 
 def with_decoded(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc`` (the decoded body, NULL unless it parsed) and ``parsed``."""
-    decoded = responses.withColumn("__doc", decode_body(body))
-    ok = _fits_schema(F.col("__doc"))
-    return (decoded.withColumn("parsed", F.coalesce(ok, F.lit(False)))
-            .withColumn("doc", F.when(F.col("parsed"), F.col("__doc")))
-            .drop("__doc"))
+    """Add ``doc`` (the decoded body, NULL unless it parsed) and ``parsed``.
+
+    A body parses if it is one JSON object that fits the observation schema: types must be
+    exact, required fields present, unknown fields are ignored.
+    """
+    landed = F.from_json(F.concat(F.lit('{"body":'), F.col(body), F.lit(',"whole":true}')), _LANDED_SCHEMA, _JSON_OPTIONS)
+    return (responses.withColumn("__landed", landed)
+            .withColumn("parsed", F.coalesce(_fits_schema(F.col("__landed")), F.lit(False)))
+            .withColumn("doc", F.when(F.col("parsed"), _plain(F.col("__landed.body"))))
+            .drop("__landed"))
 
 
 def outcome(status: Column | str = "status") -> Column:
@@ -143,9 +161,9 @@ def response_failures(responses: DataFrame) -> DataFrame:
     verdict = F.struct("fetched_at", "request_id", "status", outcome().alias("outcome"),
                        F.col("doc")["error"]["reason"].alias("reason"))
     latest = with_decoded(responses).select(*keys, verdict.alias("r")).groupBy(*keys).agg(F.max("r").alias("r"))
-    failed = latest.filter(F.col("r.outcome") == OUTCOME_FAILED).select(*keys, "r.status", "r.reason")
-    total = failed.agg(F.count(F.lit(1))).scalar()
-    return failed.withColumn("failed_total", total.cast("bigint"))
+    # The list is stored, so that counting it decodes no body again.
+    failed = staged(latest.filter(F.col("r.outcome") == OUTCOME_FAILED).select(*keys, "r.status", "r.reason"), "failures")
+    return failed.withColumn("failed_total", F.lit(failed.count()).cast("bigint"))
 
 
 def run_parse_observation_responses(spark: SparkSession, data_dir: str) -> DataFrame:

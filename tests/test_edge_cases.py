@@ -75,7 +75,7 @@ def test_rounding_tie_of_means(spark):
 
 def test_prior_year_and_week_53(spark):
     w = spark.createDataFrame(
-        [("NO1", 2024, 10, 62.5), ("NO1", 2025, 10, 58.3), ("NO1", 2020, 53, 5.0), ("NO1", 2019, 52, 7.0)],
+        [("NO1", 2024, 10, 41.0), ("NO1", 2025, 10, 47.3), ("NO1", 2020, 53, 5.0), ("NO1", 2019, 52, 7.0)],
         "el_area string, iso_year int, iso_week int, weekly_precipitation_mm double")
     weekly = w.select("el_area", "iso_year", "iso_week", F.lit(None).cast("date").alias("week_start_date"),
                       F.lit(None).cast("date").alias("week_end_date"), F.lit(1).cast("bigint").alias("station_count"),
@@ -87,7 +87,7 @@ def test_prior_year_and_week_53(spark):
                                 "weather_station_count bigint")
     got = {(r["iso_year"], r["iso_week"]): (r["precip_mm_prev_year"], r["precip_yoy_change_mm"])
            for r in M.rpt_precipitation_trends(weekly, dim).collect()}
-    assert got[(2025, 10)] == (62.5, -4.2)
+    assert got[(2025, 10)] == (41.0, 6.3)
     assert got[(2024, 10)] == (None, None)
     assert got[(2020, 53)] == (None, None)
 
@@ -154,6 +154,37 @@ def test_triage_rules(spark):
     assert got == ["empty", "failed", "failed", "empty", "ok", "failed", "failed", "failed", "ok"]
 
 
+def _with(**changed):
+    """A made-up body with one entry and one observation, some of whose fields are changed."""
+    entry = {"sourceId": "SN1:0", "referenceTime": "2024-03-05T06:00:00.000Z",
+             "observations": [{"elementId": "x", "value": 1.5, "qualityCode": 0}]}
+    observation = entry["observations"][0]
+    for name, value in changed.items():
+        (observation if name in observation else entry)[name] = value
+    return json.dumps({"data": [entry]})
+
+
+@pytest.mark.parametrize("parsed, bodies", [
+    (True, ["{}", ' {"data": []}\n', '{"data": null, "error": null, "@type": null}', _with(), _with(value=None, qualityCode=None),
+            _with(value=2), _with(unknown={"a": [1]}), '{"error": {"reason": null, "code": 404}}', '{"@type": "a \\"b\\" }"}']),
+    (False, [None, "", " ", "null", "[]", "[{}]", '"text"', "5", "{},{}", '{"data": []} trailing', '{"data": []}]', "{}} x",
+             '{"data": [],}', "{'data': []}", '{"data": {}}', '{"data": [1]}', '{"data": [null]}', '{"error": "x"}', '{"@type": 5}',
+             '{"error": {"reason": {"a": 1}}}', '{"error": {"message": 1}}', _with(sourceId=1), _with(referenceTime=20240305),
+             _with(sourceId=None), _with(observations=None), _with(observations={}), _with(elementId=7), _with(elementId=None),
+             _with(value="1.5"), _with(qualityCode=1.5), _with(qualityCode="0")])])
+def test_bodies_must_fit_the_schema(spark, parsed, bodies):
+    got = O.parse_observation_responses(_responses(spark, [("SN1", 200, body) for body in bodies]))
+    assert [body for body, row in zip(bodies, got.orderBy("request_id").collect()) if row.parsed != parsed] == []
+
+
+def test_failures_are_listed_with_their_number(spark):
+    rows = [(sid, 500, _body(error={"reason": "Down"})) for sid in ("SN1", "SN2")] + [
+        ("SN2", 200, _body([])), ("SN3", 200, "cut off"), ("SN4", 404, _body(error={"reason": "None"}))]
+    got = O.response_failures(_responses(spark, rows)).orderBy("station_id").collect()
+    assert [(r.station_id, r.status, r.reason, r.failed_total) for r in got] == [("SN1", 500, "Down", 2), ("SN3", 200, None, 2)]
+    assert O.response_failures(_responses(spark, rows[2:3])).count() == 0
+
+
 def test_flatten_unknown_station_and_elements(spark):
     registry = spark.createDataFrame([("SN2", "Kjent", "NO3")], "station_id string, station_name string, el_area string")
     body = _body([_entry("SN1:0", "2024-03-05", None, quality=None), _entry("SN2:1", "2024-03-06", 2.5),
