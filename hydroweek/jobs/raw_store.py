@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -85,20 +86,48 @@ def _in_range_and_scope(start: dt.date, end: dt.date, scope: list[str] | None):
     return in_range & F.col("el_area").isin(scope)
 
 
+class Change(NamedTuple):
+    """How many rows a reload has added and removed."""
+
+    written: int = 0
+    replaced: int = 0
+
+
+def fitting_rows(incoming: DataFrame, kept: DataFrame, scope: list[str]) -> DataFrame:
+    """Incoming rows of the areas in ``scope``, and others for station days that no kept row has.
+
+    A response may carry stations of other areas. Their rows fill gaps, but aren't added again
+    to what an earlier load has left.
+    """
+    own = F.col("el_area").isin(scope)
+    others, day = incoming.filter(~own), ["station_id", "reference_time"]
+    taken = kept.select(*day).join(others.select(*day).distinct(), day, "left_semi")
+    return incoming.filter(own).unionByName(others.join(taken, day, "left_anti").select(*incoming.columns))
+
+
 def replace_range(spark: SparkSession, path: str, incoming: DataFrame, start: dt.date, end: dt.date,
-                  scope: list[str] | None = None, label: str = "") -> None:
+                  scope: list[str] | None = None, label: str = "") -> Change:
     """Replace the rows with reference_time in ``[start, end)`` (and el_area in ``scope``) by ``incoming``.
 
     ``scope`` None or all five areas removes every row of the range, unmapped stations
-    included. Rows outside the range or scope are untouched, so a rerun with the same
+    included. Rows outside the range or scope are untouched, and of incoming rows outside the
+    scope only those for station days without a row are added, so a rerun with the same
     batch gives the same table. ``incoming`` must lie inside the range.
     """
     months = months_between(start, end)
     if not months:
-        return
+        return Change()
     current = read_raw_precipitation(spark, path, months)
     kept = current.filter(~_in_range_and_scope(start, end, scope))
-    rewrite_months(spark, path, months, kept.unionByName(incoming.select(*COLUMNS)), label)
+    added = incoming.select(*COLUMNS)
+    if scope is not None and not set(scope) >= set(AREA_CODES):
+        added = fitting_rows(added, kept, scope)
+    counts = Observation()
+    rows = (kept.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+            .observe(counts, F.count_if("added").alias("added"), F.count_if(~F.col("added")).alias("kept")))
+    before = current.count()
+    rewrite_months(spark, path, months, rows, label)
+    return Change(counts.get["added"], before - counts.get["kept"])
 
 
 def rewrite_months(spark: SparkSession, path: str, months: list[str], rows: DataFrame, label: str = "") -> None:
