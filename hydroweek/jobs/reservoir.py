@@ -3,8 +3,8 @@
 A merge (upsert) lets incoming rows replace target rows with the same key and keeps
 all other rows. Per key the incoming row with the latest fetch time wins; identical
 repeats collapse; rows that share a key and its latest fetch time but differ make
-the batch ambiguous, so the merge fails before anything is written. The merged table
-is staged and then published as the target.
+the batch ambiguous, so the merge fails before anything is written. Only the partitions
+that get rows are staged and then published in the target.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from hydroweek.jobs.store import finish_publish, path_exists, publish_staged, replace_table, store_table
+from hydroweek.jobs.load_log import LoadLog
+from hydroweek.jobs.store import Merge, merge_rows, publish_staged, read_merged
 from hydroweek.functions.text import snake_case
 from hydroweek.session import new_work_dir
 from hydroweek.sources.reservoir import (
@@ -45,53 +46,53 @@ def winning_rows(incoming: DataFrame, keys: Sequence[str], columns: Sequence[str
     return distinct
 
 
-def upsert(target: DataFrame, incoming_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows whose key has no incoming row, plus the incoming rows (one per key)."""
-    kept = target.join(incoming_rows.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(incoming_rows.select(*target.columns))
+def rows_of(merge: Merge) -> tuple[int, int, int]:
+    """Written, rejected and replaced rows of a merge, for the load log. A merge rejects none."""
+    return merge.written, 0, merge.replaced
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table that a merge starts from, after finishing an interrupted publish of it."""
-    finish_publish(spark, path, replace_table)
-    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+def merge_feed(target_path: str, feed: DataFrame) -> Merge:
+    """Merge a landed reservoir feed batch into the table at ``target_path``, which has a partition for each year."""
+    winners = winning_rows(normalize_columns(feed), RESERVOIR_KEY, RESERVOIR_COLUMNS, "fetched_at")
+    return merge_rows(target_path, winners, RESERVOIR_KEY, F.substring("dato_id", 1, 4))
 
 
 def upsert_reservoir_stats(spark: SparkSession, target_path: str, feed: DataFrame) -> DataFrame:
     """Merge a landed feed batch (API field names) into the reservoir table at ``target_path``."""
-    incoming = normalize_columns(feed)
-    winners = winning_rows(incoming, RESERVOIR_KEY, RESERVOIR_COLUMNS, "fetched_at")
-    target = read_or_empty(spark, target_path, incoming.select(*RESERVOIR_COLUMNS).schema)
-    return publish_staged(upsert(target.select(*RESERVOIR_COLUMNS), winners, RESERVOIR_KEY), target_path,
-                          "reservoir-merge")
+    merge_feed(target_path, feed)
+    return read_merged(spark, target_path).select(*RESERVOIR_COLUMNS)
 
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 LOADED_TABLES = ("reservoir_stats", "reservoir_stats_latest_week", "reservoir_min_max_median", "areas",
                  "areas__elspot")
+SNAPSHOTS = ("reservoir_stats_latest_week", "areas", "areas__elspot")
 
 
 def load_reservoir_feeds(spark: SparkSession, store: str, feed: DataFrame, latest_week: DataFrame,
-                         bands: DataFrame, areas_doc: DataFrame) -> DataFrame:
+                         bands: DataFrame, areas_doc: DataFrame, log: LoadLog | None = None) -> DataFrame:
     """Merge the feed and the bands, replace the latest-week and area snapshots, count rows.
 
-    Tables live under ``store`` as ``<name>.parquet``. Returns table_name, row_count.
+    Tables live under ``store`` as ``<name>.parquet``. Returns table_name, row_count. The run is
+    recorded in ``log``.
     """
     def path(name: str) -> str:
         return f"{store.rstrip('/')}/{name}.parquet"
 
-    upsert_reservoir_stats(spark, path("reservoir_stats"), feed)
-    store_table(normalize_columns(latest_week), path("reservoir_stats_latest_week"))
-    band_rows = normalize_columns(bands)
-    band_winners = winning_rows(band_rows, BAND_KEY, band_rows.columns, None)
-    band_target = read_or_empty(spark, path("reservoir_min_max_median"), band_rows.schema)
-    publish_staged(upsert(band_target, band_winners, BAND_KEY), path("reservoir_min_max_median"), "band-merge")
-    store_table(areas_doc, path("areas"))
-    store_table(unnest_area_document(spark.read.parquet(path("areas")), "elspot"), path("areas__elspot"))
-
-    counts = [(name, spark.read.parquet(path(name)).count()) for name in LOADED_TABLES]
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    with (log or LoadLog(spark, None)).run("reservoir_feeds") as run:
+        run.add_part("reservoir_stats", "feed", *rows_of(merge_feed(path("reservoir_stats"), feed)))
+        band_rows = normalize_columns(bands)
+        band_winners = winning_rows(band_rows, BAND_KEY, band_rows.columns, None)
+        run.add_part("reservoir_min_max_median", "feed", *rows_of(
+            merge_rows(path("reservoir_min_max_median"), band_winners, BAND_KEY, F.col("omr_type"))))
+        publish_staged(normalize_columns(latest_week), path("reservoir_stats_latest_week"), "latest-week")
+        documents = publish_staged(areas_doc, path("areas"), "areas")
+        publish_staged(unnest_area_document(documents, "elspot"), path("areas__elspot"), "areas-elspot")
+        counts = {name: spark.read.parquet(path(name)).count() for name in LOADED_TABLES}
+        for name in SNAPSHOTS:
+            run.add_part(name, "snapshot", counts[name])
+    return spark.createDataFrame(list(counts.items()), COUNT_SCHEMA)
 
 
 # The fields without which an object of a landed feed can't be loaded.

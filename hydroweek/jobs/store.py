@@ -11,18 +11,28 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroweek.session import new_work_dir, shared_dir
+from hydroweek.session import new_work_dir, shared_dir, staged
 
 PUBLISH_LOG = "staging string, label string, months array<string>, done boolean"
+# The column that merged tables are partitioned by.
+PART = "key_part"
 # Writes the staged copy over the table: (spark, target, staging, months).
 Publisher = Callable[[SparkSession, str, str, "list[str] | None"], None]
 
 
+class Merge(NamedTuple):
+    """How many rows a merge has written, and how many of them replace others."""
+
+    written: int
+    replaced: int
+
+
 def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table."""
     writer = df.write.mode("overwrite")
@@ -81,19 +91,66 @@ def was_published(spark: SparkSession, target: str, label: str) -> bool:
     return not log.filter(F.col("done") & (F.col("label") == label)).isEmpty()
 
 
-def replace_table(spark: SparkSession, target: str, staging: str, months: list[str] | None = None) -> None:
-    """Make the staged rows the whole content of ``target``."""
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+def _has_parts(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path) and PART in spark.read.parquet(path).columns
 
 
-def publish_staged(df: DataFrame, target: str, label: str = "stage") -> DataFrame:
-    """Write ``df`` to a new staging folder, then replace ``target`` with the staged rows.
+def replace_table(spark: SparkSession, target: str, staging: str, months: list[str] | None = None) -> None:
+    """Put the staged partitions in place of those of ``target``, whose others stay as they are.
 
-    Safe when ``df`` reads ``target`` itself: the plan that overwrites ``target`` reads
-    only the staging copy.
+    A table without partitions is replaced as a whole.
     """
+    rows = spark.read.parquet(staging)
+    writer = rows.write.mode("overwrite")
+    if PART in rows.columns:
+        mode = "dynamic" if _has_parts(spark, target) else "static"
+        writer = writer.option("partitionOverwriteMode", mode).partitionBy(PART)
+    writer.parquet(target)
+
+
+def publish_staged(df: DataFrame, target: str, label: str = "stage") -> DataFrame:
+    """Write ``df`` to a new staging folder, then make it the whole content of ``target``."""
     spark = df.sparkSession
+    finish_publish(spark, target, replace_table)
     staging = new_work_dir(spark, label)
     df.write.parquet(staging)
     publish(spark, target, staging, replace_table)
     return spark.read.parquet(target)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """A table kept by ``merge_rows``, without the column that it is partitioned by."""
+    return spark.read.parquet(path).drop(PART)
+
+
+def merge_rows(target: str, incoming: DataFrame, keys: Sequence[str], part: Column) -> Merge:
+    """Replace the rows at ``target`` that have the key of an ``incoming`` row, and add all incoming ones.
+
+    ``incoming`` has one row per key. The table is partitioned by ``part``, which follows from the
+    key and has few values. Only partitions that get rows are read and written. A table that
+    has no partitions yet is given them by its first merge.
+    """
+    spark = incoming.sparkSession
+    finish_publish(spark, target, replace_table)
+    part = F.concat(F.lit("k"), F.coalesce(part, F.lit("")))  # text, also where it looks like a number
+    incoming = staged(incoming.withColumn(PART, part), "merge-rows")
+    written = incoming.count()
+    if not written:
+        if not path_exists(spark, target):
+            incoming.drop(PART).write.parquet(target)
+        return Merge(0, 0)
+    rows, before = incoming, 0
+    if path_exists(spark, target):
+        if _has_parts(spark, target):
+            touched = [row[0] for row in incoming.select(PART).distinct().collect()]
+            current = spark.read.parquet(target).filter(F.col(PART).isin(touched))
+        else:
+            current = spark.read.parquet(target).withColumn(PART, part)
+        before = current.count()
+        rows = (current.select(*incoming.columns).join(incoming.select(*keys), list(keys), "left_anti")
+                .unionByName(incoming))
+    staging = new_work_dir(spark, "merge")
+    rows.hint("rebalance", PART).write.partitionBy(PART).parquet(staging)
+    replaced = before + written - spark.read.parquet(staging).count()
+    publish(spark, target, staging, replace_table)
+    return Merge(written, replaced)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydroweek.functions.areas import AREA_CODES
 from hydroweek.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Check, run_checks
-from hydroweek.plans.models import Models
+from hydroweek.plans.models import Models, int_dimensions
+from hydroweek.session import staged
 
 MODEL_CHECKS: tuple[Check, ...] = (
     Check(NOT_NULL, "stg_precipitation", "observation_date"),
@@ -58,6 +60,35 @@ def model_checks(models: Models, overrides: dict[str, DataFrame] | None = None,
         "check_name", "check_type", "model", "column_name", "failures", "passed")
 
 
+def summarise_rainfall(models: Models) -> tuple[Models, dict[Check, int]]:
+    """The same models with the station list and the weekly panel stored, and failures of the readings' checks.
+
+    All that models and checks need of the daily readings is in these two small tables, so the
+    readings are read twice, however many checks and marts there are.
+    """
+    checks = [c for c in MODEL_CHECKS if c.model == "stg_precipitation"]
+    if any(c.check_type != NOT_NULL for c in checks):
+        raise ValueError("readings are only checked for nulls")
+    nulls = [F.count_if(F.col(c.column).isNull()).alias(c.name) for c in checks]
+    stations = staged(models.stg_precipitation.groupBy("station_id", "station_name", "el_area").agg(*nulls), "stations")
+    total = stations.agg(*(F.coalesce(F.sum(c.name), F.lit(0)).alias(c.name) for c in checks)).first()
+    summary = Models(models.raw)
+    summary.stg_precipitation = models.stg_precipitation
+    summary.int_stations = stations.select("station_id", "station_name", "el_area")
+    summary.int_dimensions = staged(int_dimensions(models.stg_areas, summary.int_stations), "dimensions")
+    summary.int_precipitation_weekly = staged(models.int_precipitation_weekly, "weekly-rainfall")
+    return summary, {c: total[c.name] for c in checks}
+
+
+def check_results(spark: SparkSession, failures: dict[Check, int]) -> DataFrame:
+    """Counted failures in the form of ``model_checks``."""
+    return spark.createDataFrame(
+        [(c.name, c.check_type, c.model, c.column, n, n == 0) for c, n in failures.items()],
+        "check_name string, check_type string, model string, column_name string, failures long, passed boolean")
+
+
 def run_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model checks over the raw tables of a data folder."""
-    return model_checks(Models.from_dir(spark, data_dir))
+    summary, failures = summarise_rainfall(Models.from_dir(spark, data_dir))
+    others = {c.model for c in MODEL_CHECKS if c not in failures}
+    return check_results(spark, failures).unionByName(model_checks(summary, only=others))

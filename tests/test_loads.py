@@ -359,3 +359,20 @@ def test_landed_documents_are_loaded_by_fixed_schemas(spark, tmp_path):
         rows = spark.read.parquet(str(tmp_path / "store" / "reservoir_stats.parquet")).collect()
         assert [(r.dato_id, r.omrnr, r.fyllingsgrad, r.iso_aar) for r in rows] == [("2024-01-01", 1, 0.7, None)]
         assert spark.read.parquet(str(tmp_path / "store" / "areas__elspot.parquet")).first().navn == "NO1"
+
+
+def test_a_merge_rewrites_only_the_years_of_its_rows(spark, tmp_path):
+    target = tmp_path / "reservoir_stats"
+    rows = [(f"{year}-01-{day:02}", "EL", 1, year, 1, 0.5, 1.0, 0.5, None, None, "x", T0)
+            for year in (2022, 2023, 2024) for day in (1, 8)]
+    first = RV.merge_feed(str(target), spark.createDataFrame(rows, FEED))
+    files = {path: path.stat().st_mtime_ns for path in target.rglob("*.parquet")}
+    week = [("2024-01-08", "EL", 1, 2024, 2, 0.9, 1.0, 0.9, None, None, "x", T0),
+            ("2024-01-15", "EL", 1, 2024, 3, 0.9, 1.0, 0.9, None, None, "x", T0)]
+    assert (first, RV.merge_feed(str(target), spark.createDataFrame(week, FEED))) == ((6, 0), (2, 1))
+    kept = {path for path in target.rglob("*.parquet") if files.get(path) == path.stat().st_mtime_ns}
+    assert {path.parent.name for path in kept} == {"key_part=k2022", "key_part=k2023"}
+    assert {path.parent.name for path in set(files) - kept} == {"key_part=k2024"}
+    assert store.read_merged(spark, str(target)).count() == 7
+    assert RV.merge_feed(str(target), spark.createDataFrame([], FEED)) == (0, 0)
+    assert store.read_merged(spark, str(target)).count() == 7

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydroweek.jobs.daily import daily_refresh
-from hydroweek.jobs.marts import mart_path, refresh_marts
+from hydroweek.jobs.marts import mart_path, publish_with_feed, refresh_marts
 from hydroweek.jobs.precipitation import LoadFailed
+from hydroweek.jobs.reservoir import ConflictingDuplicatesError
+from hydroweek.jobs.versions import table_folders
 from hydroweek.plans import model_sql as S
 from hydroweek.operators.quality import ACCEPTED_VALUES, Check
-from hydroweek.plans.checks import MODEL_CHECKS, model_checks
+from hydroweek.plans.checks import MODEL_CHECKS, model_checks, run_model_checks
 from hydroweek.plans.models import MART_NAMES, Models
 from hydroweek.sources.tables import RawTables
 from tests.helpers import duck, rows_of_spark, rows_of_sql
@@ -92,3 +94,40 @@ def test_daily_run_loads_yesterday_and_stops_at_a_failed_request(spark, sf001, t
     assert [(row.station_id, row.reference_time, row.precipitation_mm) for row in rows] == [(station, day, 12.5)]
     with pytest.raises(LoadFailed):
         daily_refresh(spark, store, landed(500, "failed"), "2026-12-31")
+
+
+def test_a_refresh_keeps_the_results_of_its_checks(spark, data_root, tmp_path):
+    refresh_marts(Models.from_dir(spark, f"{data_root}/sf0.001"), str(tmp_path / "marts"))
+    found = spark.read.parquet(mart_path(str(tmp_path / "marts"), "model_checks"))
+    want = model_checks(Models.from_dir(spark, f"{data_root}/sf0.001"))
+    assert rows_of_spark(found) == rows_of_spark(want) == rows_of_spark(run_model_checks(spark, f"{data_root}/sf0.001"))
+    assert found.count() == len(MODEL_CHECKS)
+
+
+def test_marts_change_together_or_not_at_all(spark, data_root, tmp_path):
+    folder, marts = f"{data_root}/sf0.001", str(tmp_path / "marts")
+    path = str(tmp_path / "reservoir_stats.parquet")
+    RawTables(spark, folder).reservoir_stats.write.parquet(path)
+    models = Models(RawTables(spark, folder, {"reservoir_stats": path}))
+    feed = models.raw.reservoir_feed
+    conflict = feed.limit(1).unionByName(feed.limit(1).withColumn("fyllingsgrad", F.lit(2.0)))
+    with pytest.raises(ConflictingDuplicatesError):
+        publish_with_feed(models, path, conflict, marts)
+    old = {name: rows_of_spark(spark.read.parquet(mart_path(marts, name))) for name in MART_NAMES}
+    report = publish_with_feed(models, path, feed, marts).collect()
+    new = {name: rows_of_spark(spark.read.parquet(mart_path(marts, name))) for name in MART_NAMES}
+    assert {tuple(row) for row in report} == {
+        (name, old[name].total(), new[name].total(), (new[name] - old[name]).total(), (old[name] - new[name]).total())
+        for name in MART_NAMES}
+    assert new["fct_reservoir_weekly"] != old["fct_reservoir_weekly"] and new["dim_el_area"] == old["dim_el_area"]
+    first = table_folders(spark, marts, version=1)
+    assert rows_of_spark(spark.read.parquet(first["fct_reservoir_weekly"])) == old["fct_reservoir_weekly"]
+
+
+def test_refresh_without_any_readings(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    for name in ("precipitation_daily", "reservoir_stats"):
+        RawTables(spark, folder).read(name).limit(0).write.parquet(str(tmp_path / name))
+    models = Models(RawTables(spark, folder, {name: str(tmp_path / name) for name in ("precipitation_daily", "reservoir_stats")}))
+    status = {row.table_name: (row.status, row.row_count) for row in refresh_marts(models, str(tmp_path / "marts")).collect()}
+    assert status == {name: ("success", 5 if name == "dim_el_area" else 0) for name in MART_NAMES}
