@@ -11,6 +11,7 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -55,6 +56,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def join_files(spark: SparkSession, parts: str, target: str, first: str = "") -> None:
+    """Make one file of the text ``first`` and the part files that Spark wrote to ``parts``, in their order.
+
+    Bytes are copied from stream to stream, so memory doesn't grow with the file. The file appears
+    under its name when it is complete, in place of an older one.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    final = hadoop.fs.Path(target)
+    unfinished = hadoop.fs.Path(final.getParent(), f".{uuid.uuid4().hex}")
+    files = final.getFileSystem(conf)
+    source = hadoop.fs.Path(parts).getFileSystem(conf)
+    out = files.create(unfinished)
+    out.write(first.encode())
+    found = source.globStatus(hadoop.fs.Path(parts, "part-*"))
+    for path in sorted((status.getPath() for status in found), key=lambda path: path.getName()):
+        part = source.open(path)
+        hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+        part.close()
+    out.close()
+    kind = spark.sparkContext._jvm.org.apache.hadoop.fs.Options.Rename
+    replace = spark.sparkContext._gateway.new_array(kind, 1)
+    replace[0] = kind.OVERWRITE
+    hadoop.fs.FileContext.getFileContext(final.toUri(), conf).rename(unfinished, final, replace)
+
+
 def _log_path(spark: SparkSession, target: str) -> str:
     return f"{shared_dir(spark)}/hydroweek/publishes/{hashlib.sha1(target.encode()).hexdigest()}"
 

@@ -222,6 +222,20 @@ def test_csv_export_quotes_and_leaves_nulls_empty(spark, tmp_path):
                     ["SN1", 'Fjell, "Øvre"\nstasjon', "NO1", "2024-02-28", "", ""]]
 
 
+def test_csv_export_joins_parts_of_many_tasks(spark, tmp_path):
+    days = [f"2024-02-{day:02}" for day in range(1, 30)]
+    responses = spark.createDataFrame(
+        [(i, "SN1", D.fromisoformat(day), D.fromisoformat(day) + dt.timedelta(days=1), T0, 200, _body([("SN1", day, float(i))]))
+         for i, day in enumerate(days)], RESP).repartition(6)
+    path = tmp_path / "export"
+    for _ in range(2):
+        result, written = P.export_precipitation_csv(spark, str(path), responses, _registry(spark), "2024-02-01", "2024-03-01")
+        assert (result.rows_written, written.count(), written.distinct().count()) == (29, 29, 29)
+        lines = (path / "precipitation.csv").read_text().splitlines()
+        assert lines[0].startswith("station_id,") and sorted(line.split(",")[3] for line in lines[1:]) == days
+        assert [file.name for file in path.iterdir() if not file.name.startswith(".")] == ["precipitation.csv"]
+
+
 def test_load_time_text_is_utc_whatever_the_session_zone(spark, tmp_path):
     target = _base(spark, tmp_path)
     responses = spark.createDataFrame([
