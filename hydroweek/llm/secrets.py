@@ -9,11 +9,15 @@ where ``db_password = x`` follows.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
+import sys
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import lru_cache, reduce
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,7 @@ BLOCKS = frozenset("default do else finally try".split())
 # names joined by +. Two words before = are a type and a name, or in Go a name and its type.
 NAME = r"[A-Za-z_$][\w$.-]*"
 CAPITALISED = r"[A-Z](?=\w*[a-z])\w*+"
-GO_TYPE = rf"(?:\*|\[\d*\]|map\[[^\]\n]*\])*(?:(?P<basic>string|byte|rune|any|error)\b|(?:\w++\.)?{CAPITALISED})"
+GO_TYPE = rf"(?:\*|\[\d*\]|map\[[^\[\]\n]*+\])*(?:(?P<basic>string|byte|rune|any|error)\b|(?:\w++\.)?{CAPITALISED})"
 TARGET = re.compile(rf"""(?<![\w$.-])(?P<go>(?<=var[ \t])|(?<=const[ \t])(?=[a-z]))?(?P<name>{NAME})"""
                     rf"""(?:["'\]]*(?:\?(?=:))?[ \t]*(?::=|=>|[:=](?![:=]))|[ \t]+(?P<type>{GO_TYPE})[ \t]*=(?![:=>]))"""
                     r"[ \t]*", re.ASCII)
@@ -67,6 +71,11 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PLACEHOLDER = re.compile(r"(?i)^(?:\$\{.*|\{\{.*|<.*>|%.*%|x+|\*+|true|false|null|none|undefined|your[-_ ].*|change[-_]?me|"
                          r"example.*|placeholder.*|todo.*)$")
 
+# Small and large letters, digits, others, and blanks among them.
+KINDS_OF_CHARACTERS = [re.compile(kind) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]", r"\s")]
+BLANK = 1 << 4
+HEAD = 20
+
 
 def name_weight(name: str) -> float:
     """0 to 1: how sensitive the words of a name are together."""
@@ -76,27 +85,84 @@ def name_weight(name: str) -> float:
     return 1 - harmless
 
 
+@dataclass
+class Joined:
+    """What tells a secret from other text in one or more literals, whatever their number."""
+
+    size: float
+    counts: np.ndarray  # of characters, by the last byte of their code
+    kinds: int  # of characters, as bits
+    head: str
+    last: str
+
+    @classmethod
+    @lru_cache(maxsize=10_000)
+    def of(cls, literal: str) -> Joined:
+        codes = np.frombuffer(literal.encode("utf-32-le", "surrogatepass"), np.uint8)[::4]
+        kinds = sum(1 << i for i, kind in enumerate(KINDS_OF_CHARACTERS) if kind.search(literal))
+        return cls(len(literal), np.bincount(codes, minlength=256), kinds, literal[:HEAD], literal[-1:])
+
+    def __add__(self, other: Joined) -> Joined:
+        size, counts = self.size + other.size, self.counts + other.counts
+        if size > 1 << 40:  # only shares count from here on
+            size, counts = size / 2, counts / 2
+        return Joined(size, counts, self.kinds | other.kinds, (self.head + other.head)[:HEAD], other.last or self.last)
+
+    def weight(self) -> float:
+        """0 to 1: how much it looks like a generated or chosen secret, not prose or a placeholder."""
+        shown = self.head if self.size <= HEAD else self.head + self.last
+        if self.size < 6 or self.kinds & BLANK or PLACEHOLDER.match(shown):
+            return 0.0
+        shares = self.counts[self.counts > 0] / self.size
+        return min(1.0, float(-(shares * np.log2(shares)).sum()) / 4 + 0.15 * (self.kinds.bit_count() - 1))
+
+
 def literal_weight(literal: str) -> float:
-    """0 to 1: how much a literal looks like a generated or chosen secret, not prose or a placeholder."""
-    if len(literal) < 6 or PLACEHOLDER.match(literal) or re.search(r"\s", literal):
-        return 0.0
-    counts = Counter(literal)
-    bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, bits / 4 + 0.15 * (kinds - 1))
+    return Joined.of(literal).weight()
+
+
+@dataclass
+class Assignment:
+    """Literals that a name stands for: those in its own value, and those of earlier assignments."""
+
+    spans: list[tuple[int, int]]
+    earlier: dict[int, None]  # in the order of their first use
+    joined: Joined | None = None  # of all of them, if it is needed
 
 
 def assigned_secrets(text: str, threshold: float) -> list[tuple[str, int, int]]:
-    """Spans of literals whose score, by name and by literal, reaches ``threshold``."""
+    """Spans of literals whose score, by name and by literal, reaches ``threshold``.
+
+    Takes time in proportion to the text: a name that stands for earlier names refers to them.
+    """
     if "=" not in text and ":" not in text:
         return []
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found = set()
+    made: list[Assignment] = []
+    constants: dict[str, int] = {}
+    secret = []
+
+    def joined(number: int) -> Joined:
+        """What is known of an assignment's literals. Earlier assignments come first, so none waits for another."""
+        waiting = [number]
+        while waiting:
+            one = made[waiting[-1]]
+            open_ = [i for i in one.earlier if made[i].joined is None]
+            if one.joined is None and open_:
+                waiting += open_
+                continue
+            if one.joined is None:
+                parts = [made[i].joined for i in one.earlier]
+                if one.spans or not parts:
+                    parts.append(Joined.of("".join(text[a:b] for a, b in one.spans)))
+                one.joined = reduce(Joined.__add__, parts)
+            waiting.pop()
+        return made[number].joined
+
     label, value = "", 0  # the last target and where its value begins
     for target in TARGET.finditer(text):
         if target.start() < value:  # within a type
             continue
-        name, at, spans = target["name"], target.end(), []
+        name, at = target["name"], target.end()
         words = name
         if target["type"]:
             if target["go"] is not None or target["basic"]:
@@ -110,25 +176,44 @@ def assigned_secrets(text: str, threshold: float) -> list[tuple[str, int, int]]:
         if target.start() == value:
             words = f"{label} {words}"
         label, value = name, at
+        found = Assignment([], {})
         while operand := OPERAND.match(text, at):
             if operand["literal"] is not None:
-                spans.append(operand.span("literal"))
+                found.spans.append(operand.span("literal"))
             elif operand["name"] and operand["name"] in constants:
-                spans += constants[operand["name"]]
+                found.earlier[constants[operand["name"]]] = None
             else:
-                spans.append(operand.span())
+                found.spans.append(operand.span())
             more = PLUS.match(text, operand.end())
             if not more:
                 break
             at = more.end()
-        spans = list(dict.fromkeys(spans))
-        constants[name] = spans
+        constants[name] = len(made)
+        made.append(found)
         weight = name_weight(words)
-        if weight and weight * literal_weight("".join(text[a:b] for a, b in spans)) >= threshold:
-            found.update(spans)
+        if weight >= threshold and weight * joined(len(made) - 1).weight() >= threshold:
+            secret.append(len(made) - 1)
+    # What a secret refers to is secret, too, and lies before it.
+    marked = bytearray(len(made))
+    for number in secret:
+        marked[number] = 1
+    found = set()
+    for number in range(len(made) - 1, -1, -1):
+        if marked[number]:
+            found.update(made[number].spans)
+            for i in made[number].earlier:
+                marked[i] = 1
     return [("literal", a, b) for a, b in sorted(found) if a < b]
 
 
+def outside(spans: list[tuple[str, int, int]], known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The spans that don't lie within a known one."""
+    starts = sorted((a, b) for _, a, b in known)
+    reach = list(accumulate((b for _, b in starts), max))
+    held = [bisect_right(starts, (x[1], sys.maxsize)) for x in spans]
+    return [x for x, i in zip(spans, held) if not i or reach[i - 1] < x[2]]
+
+
 def find_secrets(text: str, threshold: float = 0.5) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind. Offsets count code points.
 
@@ -139,8 +224,7 @@ def find_secrets(text: str, threshold: float = 0.5) -> list[tuple[str, int, int]
     lower = text.lower()
     if any(keyword in lower for keyword in KEYWORDS):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    known = list(spans)
-    spans += [x for x in assigned_secrets(text, threshold) if not any(a <= x[1] and x[2] <= b for _, a, b in known)]
+    spans += outside(assigned_secrets(text, threshold), spans)
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -93,6 +94,39 @@ def test_secrets(text, secrets):
     assert not any(secret in redact(text, found) for secret in secrets)
 
 
+@pytest.mark.parametrize("piece", ['key = key + "abc"\n', "x map[", 'secret = secret + "é9x"\n', "x: x[A", "password = 'Hunter-22'\n",
+                                   "b = a + 'x1'\na = a + b\n"])
+def test_time_to_find_secrets_follows_the_length_of_a_text(piece):
+    def seconds(size):
+        began = time.process_time()
+        find_secrets(piece * (size // len(piece)))
+        return time.process_time() - began
+
+    seconds(10_000)
+    assert seconds(400_000) < 12 * max(seconds(100_000), 0.01)
+
+
+def test_well_known_forms_of_secrets():
+    """The patterns of the three forms, told by reading each text from every place on."""
+    pick = random.Random(8)
+    parts = ["password", "Token", "api_key", "apikey", "secret", '"', "'", ":", "=", " ", "  ", "abc", "x/+9", "AKIA", "A1B2C3D4E5F6G7H8",
+             "0123456789abcdef", "deadbeef", "é", "\n", "Z"]
+    for _ in range(500):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 25)))
+        want, at = [], {"assign": 0, "access": 0, "hex": 0}
+        for i in range(len(text)):
+            name = re.match("(?i:password|passwd|secret|token|api_?key)", text[i:])
+            rest = re.match("""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text[i + name.end():]) if name else None
+            access, digits = re.match("AKIA[A-Z0-9]+", text[i:]), re.match("[0-9a-f]+", text[i:])
+            for kind, size, fits in (("assign", name.end() + rest.end() if rest else 0, rest and len(rest[1]) >= 6),
+                                     ("access", access.end() if access else 0, access and access.end() >= 20),
+                                     ("hex", digits.end() if digits else 0, digits and digits.end() >= 24)):
+                if size and i >= at[kind]:
+                    at[kind] = i + size
+                    want += [(kind, i, i + size)] if fits else []
+        assert [span for span in find_secrets(text) if span[0] != "literal"] == want
+
+
 def test_scan_keeps_all_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (1, "token = abcdef1", "y")], "doc_id long, text string, secrets string")
     assert sorted((len(r.secrets), r.redacted) for r in scan_secrets(docs).collect()) == [(0, ""), (1, "[secret]")]
