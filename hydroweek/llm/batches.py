@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.session import shared_dir
@@ -50,6 +50,16 @@ def schema_of(df: DataFrame, names: Iterable[str]) -> str:
     return ", ".join(f"`{name}` {df.schema[name].dataType.simpleString()}" for name in names)
 
 
+def per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``df.groupBy(key).agg(...)``, to be joined by ``key`` with a table in which some keys are very frequent.
+
+    Grouping by a struct makes Spark deal out the result once more for the join. So both sides
+    come straight from a shuffle, and it can split the rows of a frequent key.
+    """
+    found = df.groupBy(F.struct(key).alias("group")).agg(*aggregates)
+    return found.select(f"group.{key}", *found.columns[1:])
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables under the cluster's shared folder."""
     return f"{shared_dir(spark)}/hydroweek-llm/{label}-{uuid.uuid4().hex}"

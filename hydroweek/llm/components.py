@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydroweek.llm.batches import stored
+from hydroweek.llm.batches import per_key, stored
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Links each node's neighbours and itself to the smallest of them.
 
     ``links`` holds (node, other). Smallest neighbours are aggregated before they are joined
-    back, so a node with very many links is never gathered in one place.
+    back, and that join may be split, so a node with very many links is never gathered in one place.
     """
-    smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
+    smallest = per_key(links, "node", F.min("other").alias("smallest"))
     return links.join(smallest, "node").withColumn("smallest", F.least("node", "smallest"))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroweek.llm.batches import stored
+from hydroweek.llm.batches import per_key, stored
 from hydroweek.sources.tables import read_table
 
 KEEP = {"smallest": F.min, "largest": F.max}
@@ -31,10 +31,9 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest",
                                               F.count("*").alias("group_size")), "text-groups")
     # A group holds one text only if its smallest and its largest are the same bytes. Both are
     # found within each task first, so that a text with very many copies is never gathered.
-    # Grouping by a struct leaves Spark free to split what it dealt out by hash for the join.
-    mixed = stored(texts.select("hash", "content").join(groups.filter("group_size > 1").select("hash"), "hash", "left_semi")
-                   .groupBy(F.struct("hash").alias("group")).agg(F.min("content").alias("first"), F.max("content").alias("last"))
-                   .filter("first != last").select("group.hash"), "mixed-groups")
+    copies = texts.select("hash", "content").join(groups.filter("group_size > 1").select("hash"), "hash", "left_semi")
+    mixed = stored(per_key(copies, "hash", F.min("content").alias("first"), F.max("content").alias("last"))
+                   .filter("first != last").select("hash"), "mixed-groups")
     rows = texts.select("doc_id", "hash", F.sha2("content", 256).alias("text_sha256"))
     found = rows.join(groups, "hash")
     if not mixed.isEmpty():

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroweek.llm.batches import documents_of, schema_of, stored, text_slices
+from hydroweek.llm.batches import documents_of, per_key, schema_of, stored, text_slices
 from hydroweek.llm.components import component_roots
 from hydroweek.sources.tables import read_table
 
@@ -144,9 +144,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     roots = component_roots(close_fingerprints(distinct.select("fingerprint"), max_bits))
     placed = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (marked.join(placed.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    smallest = per_key(placed, "root", F.min("first").alias("component_id"))
+    # Stored, so that the join with all documents can be split where a fingerprint is frequent.
+    groups = stored(placed.join(smallest, "root").select("fingerprint", "component_id"), "groups")
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def run_simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

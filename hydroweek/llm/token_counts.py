@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.jobs.store import path_exists
-from hydroweek.llm.batches import documents_of, new_folder, text_slices
+from hydroweek.llm.batches import documents_of, new_folder, per_key, text_slices
 from hydroweek.sources.tables import read_table
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
@@ -78,7 +78,7 @@ def count_tokens(docs: DataFrame, model: bytes, cache_dir: str) -> DataFrame:
 
     def stored_counts() -> DataFrame:
         cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).filter(F.col("tokenizer") == tokenizer)
-        return cache.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+        return per_key(cache, "content", F.max("n_tokens").alias("n_tokens"))
 
     # One copy of each text is encoded. Copies are told apart by small keys, and only then
     # are texts moved, each by its own key, so that a text with very many copies is no burden.
