@@ -14,7 +14,7 @@ suffix are their passages dealt out one by one. What isn't the earliest occurren
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import chain
@@ -31,7 +31,8 @@ from hydroweek.sources.tables import read_table
 LENGTH = 100
 SUFFIX = 32
 NO_ID = -(1 << 63)
-BITMAP_WORDS = 1 << 20
+BITMAP_WORDS = 1 << 23
+BITS_EACH = 16
 PIECE = 2 << 20
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15
@@ -92,22 +93,36 @@ class Texts:
 
 @dataclass
 class Bitmap:
-    """A set of hashes of fixed size that may hold too many, never too few."""
+    """A set of hashes that may hold too many, never too few: those of one part of all hashes."""
 
     words: np.ndarray
+    part: int = 0
+    parts: int = 1
 
     @classmethod
-    def of(cls, hashes: DataFrame) -> Bitmap:
-        column = F.col(hashes.columns[0])
-        bits = hashes.select(F.shiftrightunsigned(column, 6).bitwiseAND(BITMAP_WORDS - 1).alias("word"),
-                             F.expr(f"shiftleft(1L, cast(`{hashes.columns[0]}` & 63 as int))").alias("bit"))
-        table = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-        words = np.zeros(BITMAP_WORDS, U)
-        words[table["word"].to_numpy()] = table["bits"].to_numpy().view(U)
-        return cls(words)
+    def of(cls, hashes: DataFrame) -> list[Bitmap]:
+        """Bitmaps of all hashes with BITS_EACH bits or more for each, so that few bits are set.
+
+        Their number grows with the hashes, and no bitmap has more than BITMAP_WORDS words.
+        """
+        hash_ = F.col(hashes.columns[0])
+        needed = max(-(-BITS_EACH * hashes.count() // 64), 1)
+        size = min(1 << (needed - 1).bit_length(), BITMAP_WORDS)
+        parts = -(-needed // size)
+        found = []
+        for part in range(parts):
+            own = hashes.filter(F.shiftrightunsigned(hash_, 40) % parts == part)
+            bits = own.select(F.shiftrightunsigned(hash_, 6).bitwiseAND(size - 1).alias("word"),
+                              F.expr(f"shiftleft(1L, cast(`{hashes.columns[0]}` & 63 as int))").alias("bit"))
+            table = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+            words = np.zeros(size, U)
+            words[table["word"].to_numpy()] = table["bits"].to_numpy().view(U)
+            found.append(cls(words, part, parts))
+        return found
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        return self.words[hashes >> U(6) & U(BITMAP_WORDS - 1)] >> (hashes & U(63)) & U(1) == 1
+        set_ = self.words[hashes >> U(6) & U(len(self.words) - 1)] >> (hashes & U(63)) & U(1) == 1
+        return set_ & ((hashes >> U(40)) % U(self.parts) == U(self.part))
 
 
 def place_hash(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -220,6 +235,11 @@ def _first_of(batches: Iterator[pa.RecordBatch], compare: bool, length: int) ->
         first = rows[:, lead[-1:]]
 
 
+def _each(known: list[Bitmap], found: Callable[[Bitmap], DataFrame]) -> DataFrame:
+    """What is found with each bitmap, in a pass over the texts for each."""
+    return reduce(DataFrame.union, map(found, known))
+
+
 def _occurrences(texts: DataFrame, known: Bitmap, length: int, suffix: int, single: bool) -> DataFrame:
     """Places of stretches with a known suffix or, with ``single``, of all passages in stretches
     at known places. Of equal ones in the same slice of texts only the first is kept for
@@ -342,16 +362,17 @@ def repeated_spans(docs: DataFrame, batches: int = 4, length: int = LENGTH, suff
     repeated = [stored(index.add(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i)), "repeated")
                 for i in range(batches)]
 
-    def settled(known: Bitmap, single: bool) -> DataFrame:
+    def settled(known: list[Bitmap], single: bool) -> DataFrame:
         spread = F.when(F.col("number") == 0, F.xxhash64("doc_id", "start")).otherwise(F.col("number"))
-        found = (_occurrences(texts, known, length, suffix, single).repartition(spread)
+        found = (_each(known, lambda one: _occurrences(texts, one, length, suffix, single)).repartition(spread)
                  .sortWithinPartitions("number", "other", "doc_id", "start"))
         return found.mapInArrow(lambda rows: _first_of(rows, not single, length), PLACES)
 
     stretches = stored(settled(Bitmap.of(reduce(DataFrame.union, repeated)), False), "stretches")
     unlike = stretches.filter("number != 0").select("number", F.col("other").alias("place"))
     crowded = stored(unlike.groupBy("number").count().filter(F.col("count") > crowd).select("number"), "crowded")
-    passages = (_contexts(texts, Bitmap.of(unlike.join(crowded, "number", "left_anti").select("place")), length, suffix)
+    different = Bitmap.of(unlike.join(crowded, "number", "left_anti").select("place"))
+    passages = (_each(different, lambda one: _contexts(texts, one, length, suffix))
                 .repartition("number").sortWithinPartitions("number")
                 .mapInArrow(lambda rows: _compared(rows, length), PLACES))
     if not crowded.isEmpty():

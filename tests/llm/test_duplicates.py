@@ -9,7 +9,7 @@ import pytest
 
 from hydroweek.llm.components import component_roots
 from hydroweek.llm.decontamination import benchmark_hits, words_of
-from hydroweek.llm.passages import SuffixIndex, remove_repeats
+from hydroweek.llm.passages import Bitmap, SuffixIndex, remove_repeats
 from hydroweek.llm.simhash import close_fingerprints, fingerprint, near_duplicates
 
 
@@ -51,6 +51,26 @@ def test_repeated_passages(spark, options):
     assert got == brute_force_removal(rows, options.get("length", 100))
 
 
+def test_bitmaps_stay_sparse_and_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr("hydroweek.llm.passages.BITMAP_WORDS", 4)
+    hashes = np.random.default_rng(1).integers(-1 << 63, 1 << 63, 60)
+    found = Bitmap.of(spark.createDataFrame([(int(h),) for h in hashes], "h long"))
+    assert len(found) == 4
+    assert all(np.bitwise_count(one.words).sum() < 0.15 * 64 * len(one.words) for one in found)
+    assert (sum(one.holds(hashes.view(np.uint64)).astype(int) for one in found) == 1).all()
+    rows = made_up_texts(7)[:30]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: bytes(row.kept) for row in remove_repeats(docs).collect()} == brute_force_removal(rows, 100)
+
+
+def test_a_text_longer_than_a_piece(spark, monkeypatch):
+    monkeypatch.setattr("hydroweek.llm.passages.PIECE", 300)
+    rows = made_up_texts(8)[:20]
+    rows.append((5000, " ".join(text or "" for _, text in rows)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: bytes(row.kept) for row in remove_repeats(docs).collect()} == brute_force_removal(rows, 100)
+
+
 def test_rows_with_one_id_do_not_remove_each_other(spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "short"), (2, text)], "doc_id long, text string")
