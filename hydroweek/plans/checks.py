@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +71,15 @@ def summarise_rainfall(models: Models) -> tuple[Models, dict[Check, int]]:
     if any(c.check_type != NOT_NULL for c in checks):
         raise ValueError("readings are only checked for nulls")
     nulls = [F.count_if(F.col(c.column).isNull()).alias(c.name) for c in checks]
-    stations = staged(models.stg_precipitation.groupBy("station_id", "station_name", "el_area").agg(*nulls), "stations")
+    stations = models.stg_precipitation.groupBy("station_id", "station_name", "el_area").agg(*nulls)
+    with ThreadPoolExecutor() as pool:
+        stations, weekly = pool.map(staged, (stations, models.int_precipitation_weekly), ("stations", "weekly-rainfall"))
     total = stations.agg(*(F.coalesce(F.sum(c.name), F.lit(0)).alias(c.name) for c in checks)).first()
     summary = Models(models.raw)
     summary.stg_precipitation = models.stg_precipitation
     summary.int_stations = stations.select("station_id", "station_name", "el_area")
     summary.int_dimensions = staged(int_dimensions(models.stg_areas, summary.int_stations), "dimensions")
-    summary.int_precipitation_weekly = staged(models.int_precipitation_weekly, "weekly-rainfall")
+    summary.int_precipitation_weekly = weekly
     return summary, {c: total[c.name] for c in checks}
 
 
