@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("precipitation_daily", "obs_responses", "station_registry", "weather_stations", "reservoir_stats",
-          "reservoir_feed", "reservoir_latest_week", "reservoir_bands", "power_areas", "run_spans")
+          "reservoir_feed", "reservoir_latest_week", "reservoir_bands", "power_areas", "run_spans",
+          "load_log", "documents")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
