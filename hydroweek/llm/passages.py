@@ -32,6 +32,7 @@ LENGTH = 100
 SUFFIX = 32
 NO_ID = -(1 << 63)
 BITMAP_WORDS = 1 << 23
+USUAL_WORDS = 1 << 20
 BITS_EACH = 16
 PIECE = 2 << 20
 U = np.uint64
@@ -100,13 +101,13 @@ class Bitmap:
     parts: int = 1
 
     @classmethod
-    def of(cls, hashes: DataFrame) -> list[Bitmap]:
-        """Bitmaps of all hashes with BITS_EACH bits or more for each, so that few bits are set.
+    def of(cls, hashes: DataFrame, bits_each: int = BITS_EACH) -> list[Bitmap]:
+        """Bitmaps of all hashes with ``bits_each`` bits or more for each, so that few bits are set.
 
         Their number grows with the hashes, and no bitmap has more than BITMAP_WORDS words.
         """
         hash_ = F.col(hashes.columns[0])
-        needed = max(-(-BITS_EACH * hashes.count() // 64), 1)
+        needed = max(-(-bits_each * hashes.count() // 64), min(USUAL_WORDS, BITMAP_WORDS))
         size = min(1 << (needed - 1).bit_length(), BITMAP_WORDS)
         parts = -(-needed // size)
         found = []
@@ -376,7 +377,8 @@ def repeated_spans(docs: DataFrame, batches: int = 4, length: int = LENGTH, suff
                 .repartition("number").sortWithinPartitions("number")
                 .mapInArrow(lambda rows: _compared(rows, length), PLACES))
     if not crowded.isEmpty():
-        known = Bitmap.of(unlike.join(crowded, "number", "left_semi").select("place"))
+        # Each place found by mistake would give a row for every passage of its stretch.
+        known = Bitmap.of(unlike.join(crowded, "number", "left_semi").select("place"), 32 * BITS_EACH)
         passages = passages.union(settled(known, True))
     covered = (stretches.filter("number = 0").union(passages)
                .select("doc_id", F.col("start").cast("long"), (F.col("start") + F.col("size")).cast("long").alias("stop")))
