@@ -31,6 +31,8 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BUCKETS = 4096
 SAMPLE = 500
+TOTAL = 4096
+PAIRS_PER_TASK = 8
 PARTS = 64
 UNKNOWN = "und"
 # ASCII characters other than letters separate words.
@@ -49,30 +51,30 @@ def trigram_weights(text: str) -> np.ndarray:
 
 def linear_svm(rows: np.ndarray, first: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> np.ndarray:
     """Weights, the last for a constant, that are positive for ``first`` rows: squared hinge loss
-    with both classes weighing the same, by accelerated gradient descent."""
+    with both classes weighing the same, by accelerated gradient descent.
+
+    The weights are a sum of the rows, so the steps change only how much each row counts in it.
+    """
     rows = np.c_[rows, np.ones(len(rows), np.float32)]
     sign = np.where(first, 1, -1).astype(np.float32)
     share = np.where(first, 0.5 / first.sum(), 0.5 / (~first).sum()).astype(np.float32)
-    weights = ahead = np.zeros(rows.shape[1], np.float32)
+    products = rows @ rows.T
+    counts = ahead = np.zeros(len(rows), np.float32)
     for step in range(steps):
-        short = np.maximum(0, 1 - sign * (rows @ ahead))
-        new = ahead - 0.25 * (penalty * ahead - 2 * rows.T @ (share * sign * short))
-        ahead = new + step / (step + 3) * (new - weights)
-        weights = new
-    return weights
+        short = np.maximum(0, 1 - sign * (products @ ahead))
+        new = ahead - 0.25 * (penalty * ahead - 2 * share * sign * short)
+        ahead = new + step / (step + 3) * (new - counts)
+        counts = new
+    return counts @ rows
 
 
 class Vote:
-    """Chooses among classes by machines for all their pairs."""
+    """Chooses among classes by machines for all their pairs, whose ``weights`` are to be set."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray):
-        self.classes = sorted(set(labels.tolist()))
+    def __init__(self, labels: np.ndarray):
+        self.classes = sorted(set(labels.tolist()) - {None})
         self.pairs = list(combinations(range(len(self.classes)), 2))
-        machines = []
-        for a, b in self.pairs:
-            of = np.isin(labels, [self.classes[a], self.classes[b]])
-            machines.append(linear_svm(rows[of], labels[of] == self.classes[a]))
-        self.weights = np.array(machines, np.float32).reshape(-1, rows.shape[1] + 1).T
+        self.weights = np.zeros((BUCKETS + 1, 0), np.float32)
 
     def choose(self, row: np.ndarray) -> tuple[str, float]:
         """The class with most votes, and its mean share of the votes against others."""
@@ -90,11 +92,14 @@ class Vote:
 class LanguageModel:
     """Machines for families and for the languages of each family."""
 
-    def __init__(self, rows: np.ndarray, languages: list[str]):
-        families = np.array([FAMILY_OF.get(code, code) for code in languages], object)
+    def __init__(self, spark: SparkSession, rows: np.ndarray, languages: list[str]):
         known = np.array(languages, object)
-        self.family = Vote(rows, families) if languages else None
-        self.within = {f: Vote(rows[families == f], known[families == f]) for f in set(families.tolist())}
+        families = np.array([FAMILY_OF.get(code, code) for code in languages], object)
+        labels = [families, *(np.where(families == f, known, None) for f in sorted(set(families.tolist())))]
+        votes = [Vote(of) for of in labels]
+        train_pairs(spark, rows, labels, votes)
+        self.family = votes[0] if languages else None
+        self.within = dict(zip(votes[0].classes, votes[1:]))
 
     def predict(self, text: str) -> tuple[str, float]:
         if self.family is None or not any(map(str.isalpha, text)):
@@ -105,11 +110,36 @@ class LanguageModel:
         return language, sure * surer
 
 
-def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learns from up to ``sample`` different texts of each value of ``lang``.
-
-    The sample is drawn by a hash of the text, so it doesn't depend on order or copies. Rows
-    without a language or text are left out.
+def train_pairs(spark: SparkSession, rows: np.ndarray, labels: list[np.ndarray], votes: list[Vote]) -> None:
+    """Trains the machines of all votes in Spark tasks, a few pairs of classes in each."""
+    pairs = [(labels[i], vote.classes[a], vote.classes[b]) for i, vote in enumerate(votes) for a, b in vote.pairs]
+    if not pairs:
+        return
+    sent = spark.sparkContext.broadcast((rows, pairs))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, pairs = sent.value
+        for batch in batches:
+            for number in batch.column("id").to_pylist():
+                of, first, second = pairs[number]
+                chosen = (of == first) | (of == second)
+                weights = linear_svm(rows[chosen], of[chosen] == first)
+                yield pa.RecordBatch.from_pydict({"id": [number], "weights": [weights.astype(np.float32).tobytes()]})
+
+    tasks = spark.range(0, len(pairs), 1, -(-len(pairs) // PAIRS_PER_TASK))
+    trained = {row.id: row.weights for row in tasks.mapInArrow(train, "id long, weights binary").collect()}
+    machines = iter(np.frombuffer(trained[number], np.float32) for number in range(len(pairs)))
+    for vote in votes:
+        if vote.pairs:
+            vote.weights = np.stack([next(machines) for _ in vote.pairs], axis=1)
+
+
+def sample_texts(docs: DataFrame, sample: int = SAMPLE, total: int = TOTAL) -> tuple[np.ndarray, list[str]]:
+    """Trigram weights and languages of up to ``sample`` different texts of each value of ``lang``.
+
+    Languages get equal parts of ``total`` texts where it wouldn't suffice for all, and one at
+    least. The sample is drawn by a hash of the text, so it doesn't depend on order or copies.
+    Rows without a language or text are left out.
     """
     rows = docs.filter("lang is not null and text is not null").select(
         "lang", "text", F.xxhash64("text").alias("drawn"))
@@ -118,7 +148,9 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     for keys in (["lang", "part"], ["lang"]):
         order = F.row_number().over(Window.partitionBy(*keys).orderBy("drawn"))
         drawn = drawn.withColumn("rank", order).filter(F.col("rank") <= sample)
-    keys = [row.drawn for row in drawn.select("drawn").distinct().collect()]
+    found = drawn.select("lang", "drawn", "rank").collect()
+    share = max(1, total // max(1, len({row.lang for row in found})))
+    keys = sorted({row.drawn for row in found if row.rank <= share})
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -129,7 +161,15 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     chosen = (rows.filter(F.col("drawn").isin(keys)).mapInArrow(weigh, "lang string, drawn long, weights binary")
               .groupBy("lang", "drawn").agg(F.min("weights").alias("weights")).orderBy("lang", "drawn").collect())
     weights = np.frombuffer(b"".join(row.weights for row in chosen), np.float32).reshape(-1, BUCKETS)
-    return LanguageModel(weights, [row.lang for row in chosen])
+    return weights, [row.lang for row in chosen]
+
+
+def learn_languages(docs: DataFrame, sample: int = SAMPLE, total: int = TOTAL) -> LanguageModel:
+    """Learns from up to ``sample`` texts of each value of ``lang``, and about ``total`` in all.
+
+    So Spark's driver holds at most 64 MB of samples, however many languages there are.
+    """
+    return LanguageModel(docs.sparkSession, *sample_texts(docs, sample, total))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ()) -> DataFrame:

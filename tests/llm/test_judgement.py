@@ -9,10 +9,9 @@ from collections import Counter
 
 import pytest
 
-from hydroweek.llm.languages import learn_languages, predict_languages
+from hydroweek.llm.languages import learn_languages, predict_languages, run_language_id, sample_texts
 from hydroweek.llm.quality_model import document_statistics, fit, run_quality_scores, score_quality
 from hydroweek.llm.quality_rules import apply_rules, measure
-from hydroweek.llm.languages import run_language_id
 from hydroweek.llm.secrets import find_secrets, redact, scan_secrets
 from hydroweek.llm.sharding import Slot, assign, place, rebalance
 
@@ -38,6 +37,18 @@ def test_odd_texts_get_a_score_and_a_language(spark):
     assert [r.score for r in score_quality(measured, nothing_learned).collect()] == [0.5] * 5
 
 
+def test_many_languages_share_a_bounded_sample(spark):
+    """A hundred made-up languages, each with twelve words of its own."""
+    pick = random.Random(4)
+    words = {f"x{i:02}": ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(12)] for i in range(100)}
+    rows = [(i, " ".join(pick.choices(words[lang], k=30)), lang) for i, lang in enumerate(list(words) * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(8).cache()
+    assert len(sample_texts(docs.filter("doc_id < 1000"), total=450)[1]) == 400
+    model = learn_languages(docs.filter("doc_id < 1000"), total=450)
+    found = predict_languages(docs.filter("doc_id >= 1000"), model, ["lang"]).collect()
+    assert len(found) == 200 and sum(row.lang == row.lang_pred for row in found) >= 196
+
+
 def base_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
