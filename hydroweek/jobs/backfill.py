@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroweek.functions.areas import parse_areas
+from hydroweek.jobs.load_log import FAILED, LoadLog, Run
 from hydroweek.jobs.precipitation import (
     LoadResult, _gate, _load_time, as_date, batch_rows, decoded_once,
 )
 from hydroweek.jobs.raw_store import COLUMNS, create_raw_precipitation, replace_range
-from hydroweek.jobs.store import path_exists, was_published
+from hydroweek.jobs.store import path_exists, was_published, work_folder
 from hydroweek.session import shared_dir
 from hydroweek.sources.observations import latest_per_request
 from hydroweek.sources.stations import plan_backfill
@@ -59,15 +60,25 @@ def _staged_counts(spark: SparkSession, progress: str) -> tuple[int, int]:
 def backfill_precipitation(spark: SparkSession, target: str, responses: DataFrame, registry: DataFrame,
                            start: dt.date | str, end: dt.date | str, areas: Iterable[str] | None = None,
                            load_time: dt.datetime | str | None = None, progress: str | None = None,
-                           stop_after: int | None = None) -> LoadResult:
+                           stop_after: int | None = None, log: LoadLog | None = None,
+                           run_id: int | None = None) -> LoadResult:
     """Backfill ``[start, end)`` for ``areas`` from the responses matching the chunk work list.
 
     A rerun with the same batch writes only what is missing, and nothing once the range is
     replaced; name another ``progress`` folder to load the same batch anew. ``stop_after``
-    stops after staging that many chunks, to spread a long backfill over several runs.
+    stops after staging that many chunks, to spread a long backfill over several runs. Each is
+    recorded in ``log`` as an attempt; give them the same ``run_id``.
     """
-    start, end = as_date(start), as_date(end)
-    scope = parse_areas(areas)
+    with (log or LoadLog(spark, None)).run("precipitation_backfill", run_id) as run, work_folder(spark, "backfill") as copies:
+        result = _backfill(spark, target, responses, registry, as_date(start), as_date(end), parse_areas(areas), load_time,
+                           progress, stop_after, run, copies)
+        run.outcome = {"failed": FAILED, "stopped": None}.get(result.status, run.outcome)
+        return result
+
+
+def _backfill(spark: SparkSession, target: str, responses: DataFrame, registry: DataFrame, start: dt.date, end: dt.date,
+              scope: list[str], load_time: dt.datetime | str | None, progress: str | None, stop_after: int | None,
+              run: Run, copies: str) -> LoadResult:
     create_raw_precipitation(spark, target)
 
     work = plan_backfill(registry, start, end, scope)
@@ -78,7 +89,7 @@ def backfill_precipitation(spark: SparkSession, target: str, responses: DataFram
     if was_published(spark, target, progress):
         n_valid, n_rejected = _staged_counts(spark, progress)
         return LoadResult("loaded", rows_written=n_valid, rows_rejected=n_rejected)
-    decoded = decoded_once(spark, batch)
+    decoded = decoded_once(batch, copies)
     failed = _gate(decoded)
     if failed:
         return failed
@@ -104,5 +115,6 @@ def backfill_precipitation(spark: SparkSession, target: str, responses: DataFram
     if n_valid == 0:
         return LoadResult("no_rows", rows_rejected=n_rejected)
     staged = spark.read.parquet(f"{progress}/rows").filter(F.col("valid")).select(*COLUMNS)
-    replace_range(spark, target, staged, start, end, scope, label=progress)
-    return LoadResult("loaded", rows_written=n_valid, rows_rejected=n_rejected)
+    change = replace_range(spark, target, staged, start, end, scope, label=progress)
+    run.add_part(target, f"{start}/{end}", change.written, n_rejected, change.replaced)
+    return LoadResult("loaded", n_valid, n_rejected, change.replaced)

@@ -122,10 +122,16 @@ def replace_range(spark: SparkSession, path: str, incoming: DataFrame, start: dt
     added = incoming.select(*COLUMNS)
     if scope is not None and not set(scope) >= set(AREA_CODES):
         added = fitting_rows(added, kept, scope)
+    return change_months(spark, path, months, kept, added, label)
+
+
+def change_months(spark: SparkSession, path: str, months: list[str], kept: DataFrame, added: DataFrame,
+                  label: str = "") -> Change:
+    """Make the rows ``kept`` of the month partitions ``months`` and those ``added`` their whole content."""
     counts = Observation()
     rows = (kept.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
             .observe(counts, F.count_if("added").alias("added"), F.count_if(~F.col("added")).alias("kept")))
-    before = current.count()
+    before = read_raw_precipitation(spark, path, months).count()
     rewrite_months(spark, path, months, rows, label)
     return Change(counts.get["added"], before - counts.get["kept"])
 

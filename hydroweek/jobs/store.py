@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder for the copies that a job makes of its rows, deleted when the block ends."""
+    path = new_work_dir(spark, label)
+    try:
+        yield path
+    finally:
+        remove_own_folder(spark, path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -159,7 +170,12 @@ def merge_rows(target: str, incoming: DataFrame, keys: Sequence[str], part: Colu
     spark = incoming.sparkSession
     finish_publish(spark, target, replace_table)
     part = F.concat(F.lit("k"), F.coalesce(part, F.lit("")))  # text, also where it looks like a number
-    incoming = staged(incoming.withColumn(PART, part), "merge-rows")
+    with work_folder(spark, "merge-rows") as work:
+        return _merge_staged(target, staged(incoming.withColumn(PART, part), "incoming", work), keys, part)
+
+
+def _merge_staged(target: str, incoming: DataFrame, keys: Sequence[str], part: Column) -> Merge:
+    spark = incoming.sparkSession
     written = incoming.count()
     if not written:
         if not path_exists(spark, target):

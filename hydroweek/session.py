@@ -36,9 +36,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/hydroweek/{label}-{uuid.uuid4().hex}"
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a fresh work folder and read back, so that several steps share one computation."""
-    path = new_work_dir(df.sparkSession, label)
+def staged(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """``df`` written to a fresh work folder and read back, so that several steps share one computation.
+
+    With a ``folder`` of this run the copy is its subfolder ``label``.
+    """
+    path = f"{folder}/{label}" if folder else new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
