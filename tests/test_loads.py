@@ -334,6 +334,21 @@ def test_response_stream_restarts_and_repeats_no_batch(spark, tmp_path):
     assert len(_table(spark, target)) == len(after) + 2
 
 
+def test_months_from_one_task_are_written_by_several(spark, tmp_path):
+    size = spark.conf.get(raw_store.TASK_SIZE)
+    days = spark.range(0, 1_500_000, numPartitions=1).select(
+        F.concat(F.lit("SN"), F.xxhash64("id")).alias("station_id"), F.lit("One").alias("station_name"),
+        F.lit("NO1").alias("el_area"), F.date_add(F.lit(D(2020, 1, 1)), (F.col("id") % 1461).cast("int")).alias("reference_time"),
+        F.rand(1).alias("precipitation_mm"), F.lit(0).alias("quality_code"), F.lit(T0).alias("ingested_at"))
+    target = str(tmp_path / "raw")
+    write_raw_precipitation(days, target)
+    files = list((tmp_path / "raw").rglob("*.parquet"))
+    # Each task names its files by its number.
+    assert len({path.name.split("-")[1] for path in files}) > 1
+    assert read_raw_precipitation(spark, target).count() == 1_500_000
+    assert spark.conf.get(raw_store.TASK_SIZE) == size
+
+
 def test_catching_up_loads_each_day_on_its_own(spark, tmp_path):
     target = _base(spark, tmp_path)
     fetched = dt.datetime(2024, 3, 5)
