@@ -334,6 +334,17 @@ def test_response_stream_restarts_and_repeats_no_batch(spark, tmp_path):
     assert len(_table(spark, target)) == len(after) + 2
 
 
+def test_response_stream_keeps_the_latest_answer_whatever_file_it_is_in(spark, tmp_path):
+    target, registry, landing = _base(spark, tmp_path), str(tmp_path / "registry"), str(tmp_path / "landing")
+    _registry(spark).write.parquet(registry)
+    for request, value in ((2, 6.0), (1, 5.0)):  # the newer answer is in the file that landed first
+        spark.createDataFrame([(request, "SN1", D(2024, 2, 27), D(2024, 2, 28), dt.datetime(2024, 3, request), 200,
+                                _body([("SN1", "2024-02-27", value)]))], RESP).coalesce(1).write.mode("append").parquet(landing)
+    run_precipitation_stream(spark, landing, registry, target, str(tmp_path / "checkpoint"), str(tmp_path / "progress"))
+    assert [r for r in _table(spark, target) if r[:2] == ("SN1", D(2024, 2, 27))] == [("SN1", D(2024, 2, 27), 6.0)]
+    assert spark.read.parquet(str(tmp_path / "progress" / "failed_counts")).count() == 1  # one batch, one rewrite
+
+
 def test_months_from_one_task_are_written_by_several(spark, tmp_path):
     size = spark.conf.get(raw_store.TASK_SIZE)
     days = spark.range(0, 1_500_000, numPartitions=1).select(
