@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -360,6 +363,32 @@ def test_months_from_one_task_are_written_by_several(spark, tmp_path):
     assert spark.conf.get(raw_store.TASK_SIZE) == size
 
 
+# Writes readings of four months, all read by one task, in a session that logs the memory of its tasks.
+WRITE_LARGE_MONTHS = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from hydroweek.jobs.raw_store import write_raw_precipitation
+folder = sys.argv[1]
+conf = {"spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}/events", "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false", "spark.ui.enabled": "false", "spark.sql.warehouse.dir": f"{folder}/warehouse"}
+spark = SparkSession.builder.master("local[2]").config(map=conf).getOrCreate()
+write_raw_precipitation(spark.range(0, 1_000_000, numPartitions=1).selectExpr(
+    "concat('SN', id % 1000) station_id", "'One' station_name", "'NO1' el_area",
+    "date_add(DATE '2020-01-01', int(id % 120)) reference_time", "id / 7 precipitation_mm", "0 quality_code",
+    "TIMESTAMP '2024-01-01 00:00:00' ingested_at"), f"{folder}/raw")
+spark.stop()
+"""
+
+
+def test_memory_of_a_writing_task_does_not_follow_the_size_of_a_month(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+    subprocess.run([sys.executable, "-c", WRITE_LARGE_MONTHS, str(tmp_path)], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    events = [json.loads(line) for path in (tmp_path / "events").iterdir() for line in path.open()]
+    peaks = [event["Task Metrics"]["Peak Execution Memory"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    assert peaks and max(peaks) < 10_000_000
+    assert read_raw_precipitation(spark, str(tmp_path / "raw")).groupBy("reference_time").count().count() == 120
+
+
 def test_catching_up_loads_each_day_on_its_own(spark, tmp_path):
     target = _base(spark, tmp_path)
     fetched = dt.datetime(2024, 3, 5)
