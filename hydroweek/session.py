@@ -1,4 +1,4 @@
-"""Storage locations taken from the Spark session.
+"""Storage locations taken from the Spark session, and settings for a part of a job.
 
 Stored marts go under the session's warehouse folder; staging copies, stream
 checkpoints and job progress go under the shared folder the cluster names in
@@ -9,6 +9,8 @@ Both are cluster-wide locations, never a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,16 @@ def staged(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
 def default_extract_dir(spark: SparkSession) -> str:
     """A fresh folder for a run that exports the report extracts and names none."""
     return f"{warehouse_dir(spark)}/hydroweek/extracts-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run what is written inside the block with other session settings, then put the old ones back."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -15,7 +15,7 @@ from hydroweek.jobs.reservoir import ConflictingDuplicatesError
 from hydroweek.jobs.versions import table_folders
 from hydroweek.plans import model_sql as S
 from hydroweek.operators.quality import ACCEPTED_VALUES, Check
-from hydroweek.plans.checks import MODEL_CHECKS, model_checks, run_model_checks
+from hydroweek.plans.checks import MODEL_CHECKS, model_checks, run_model_checks, summarise_rainfall
 from hydroweek.plans.models import MART_NAMES, Models
 from hydroweek.sources.tables import RawTables
 from tests.helpers import duck, rows_of_spark, rows_of_sql
@@ -73,6 +73,20 @@ def test_checks_on_clean_data(spark, sf001):
     assert failed == {"unique_int_stations_station_id"}
 
 
+def test_readings_are_summed_up_by_small_tasks(spark, data_root, tmp_path):
+    readings = str(tmp_path / "readings")
+    spark.range(0, 3000, numPartitions=300).selectExpr(
+        "'SN1' station_id", "'One' station_name", "'NO1' el_area", "date_add(DATE '2020-01-01', int(id % 120)) reference_time",
+        "id / 7 precipitation_mm", "0 quality_code", "TIMESTAMP '2024-01-01 00:00:00' ingested_at").write.parquet(readings)
+    models = Models(RawTables(spark, f"{data_root}/sf0.001", {"precipitation_daily": readings}))
+    # Each task reads a station of its own, so the stations are as many as the tasks.
+    models.stg_precipitation = models.stg_precipitation.withColumn("station_id", F.spark_partition_id().cast("string"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    summary, _ = summarise_rainfall(models)
+    assert summary.int_stations.count() >= 75  # a file counts for 4 MB at least
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_daily_run_loads_yesterday_and_stops_at_a_failed_request(spark, sf001, tmp_path):
     schema = ("request_id bigint, station_id string, period_start date, period_end date, fetched_at timestamp, "
               "status int, body string")
